@@ -111,7 +111,8 @@ class RuleBook:
     category: Rules = CATEGORY_RULES
     language: Rules = LANGUAGE_RULES
     offer: Rules = OFFER_RULES
-    rule_ids: dict = field(default_factory=dict, compare=False, hash=False)
+    # The rule table's rows as read, (rule_id, rule_set, priority, keyword, label).
+    rows: tuple = field(default=(), compare=False, hash=False)
 
     def rules(self, rule_set: str) -> Rules:
         return getattr(self, rule_set)
@@ -131,16 +132,15 @@ class RuleBook:
         if len(rows) > max_rules:
             raise ValueError(f"keyword rule table has more than {max_rules} rows")
         by_set: dict[str, list] = {name: [] for name in RULE_SETS}
-        ids = {}
         for r in rows:
             if r.rule_set in by_set and r.keyword is not None:
                 by_set[r.rule_set].append(r)
         for name in RULE_SETS:
             by_set[name].sort(key=lambda r: (r.priority, r.rule_id))
-            ids[name] = tuple(r.rule_id for r in by_set[name])
+        ordered = sorted(rows, key=lambda r: (r.rule_set or "", r.priority or 0, r.rule_id or 0))
         return cls(
             **{name: tuple((r.keyword, r.label) for r in by_set[name]) for name in RULE_SETS},
-            rule_ids=ids,
+            rows=tuple(tuple(r) for r in ordered),
         )
 
 
