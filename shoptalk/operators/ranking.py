@@ -97,3 +97,31 @@ def last_per_key(report: DataFrame, key: str, order: str, value: str = "count")
 def rank_band(report: DataFrame, first: int, last: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked ``first`` to ``last`` inclusive, in rank order."""
     return report.where(F.col(rank_col).between(first, last)).orderBy(rank_col)
+
+
+def global_rank(df: DataFrame, order, name: str = "rank") -> DataFrame:
+    """Number every row 1, 2, ... in ``order`` without gathering the rows in one task.
+
+    The rows are range-partitioned and sorted, checkpointed so the partition
+    boundaries stay fixed, then each row's number is its position within its
+    partition plus the row count of the partitions before it.  Only the
+    per-partition counts (one row per partition) are combined in one place.
+    """
+    order = _order(order)
+    sorted_rows = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select(
+        "_part",
+        (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"),
+    )
+    position = F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (
+        sorted_rows.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_before") + position + 1).cast("int"))
+        .drop("_part", "_seq", "_before")
+    )

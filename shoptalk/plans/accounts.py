@@ -173,3 +173,7 @@ def high_volume_authors_job(spark, folder: str) -> DataFrame:
 def top_authors_by_retailer_job(spark, folder: str) -> DataFrame:
     tweets, book = tweets_and_rules(spark, folder)
     return top_authors_by_retailer(tweets, book)
+
+
+def profile_history_job(spark, folder: str) -> DataFrame:
+    return profile_history(read_tweets(spark, folder))
