@@ -126,28 +126,46 @@ def profile_history(raw: DataFrame) -> DataFrame:
     """Slowly changing profile table: one row per account and unbroken stretch of
     the same (screen name, verified flag), in capture order.
 
-    A run starts where the pair differs from the previous row's (nulls equal
-    to nulls); ``valid_to`` is the next version's start.  The windows are per
-    account; an account's rows are its own history, which a dominant account
-    makes long but never wider than one account.
+    A version starts where the pair differs from the previous row's (nulls
+    equal to nulls); ``valid_to`` is the next version's start.  An account's
+    rows are compared within capture-hour buckets, and the first row of a
+    bucket with the last state of the account's previous bucket (a table with
+    one row per account and hour), so even an account holding a large share of
+    all rows is spread over many tasks.
     """
     rows = raw.where(F.col("user.id").isNotNull()).select(
         F.col("user.id").alias("user_id"),
         "captured_at",
         F.col("user.screen_name").alias("screen_name"),
         F.col("user.verified").alias("verified"),
+        F.date_trunc("hour", "captured_at").alias("bucket"),
     )
-    w = Window.partitionBy("user_id").orderBy("captured_at", F.asc_nulls_first("screen_name"))
-    prev = F.struct(F.lag("screen_name").over(w), F.lag("verified").over(w))
-    changed = F.lag("captured_at").over(w).isNull() | ~(
-        F.struct("screen_name", "verified").eqNullSafe(prev)
+    state = F.struct("screen_name", "verified")
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy(
+        "captured_at", F.asc_nulls_first("screen_name")
     )
-    starts = rows.withColumn("_start", changed).where("_start")
-    w2 = Window.partitionBy("user_id").orderBy("captured_at", F.asc_nulls_first("screen_name"))
+    last_states = rows.groupBy("user_id", "bucket").agg(
+        F.max_by(state, F.struct("captured_at", "screen_name")).alias("last_state")
+    )
+    previous = last_states.select(
+        "user_id",
+        "bucket",
+        F.lag("last_state").over(Window.partitionBy("user_id").orderBy("bucket")).alias("before"),
+    )
+    prev_row = F.struct(F.lag("screen_name").over(in_bucket), F.lag("verified").over(in_bucket))
+    first_in_bucket = F.row_number().over(in_bucket) == 1
+    flagged = rows.join(previous, ["user_id", "bucket"]).withColumn(
+        "_start",
+        F.when(first_in_bucket, F.col("before").isNull() | ~state.eqNullSafe(F.col("before"))).otherwise(
+            ~state.eqNullSafe(prev_row)
+        ),
+    )
+    starts = flagged.where("_start")
+    per_account = Window.partitionBy("user_id").orderBy("captured_at", F.asc_nulls_first("screen_name"))
     versions = starts.select(
         "user_id",
         F.col("captured_at").alias("valid_from"),
-        F.lead("captured_at").over(w2).alias("valid_to"),
+        F.lead("captured_at").over(per_account).alias("valid_to"),
         "screen_name",
         "verified",
     )
