@@ -22,7 +22,9 @@ def current_copies(tweets: DataFrame, key: str = "id") -> DataFrame:
     """The latest captured copy of each post.
 
     Ties on ``captured_at`` go to the larger ``retweet_count``, then the larger
-    ``favorite_count`` (nulls lowest); exact repeats collapse to one row.
+    ``favorite_count`` (nulls lowest); copies still tied prefer the one that
+    has text, then the one that has an author.  Exact repeats collapse to one
+    row.
     """
     return _pick(
         tweets,
@@ -31,6 +33,8 @@ def current_copies(tweets: DataFrame, key: str = "id") -> DataFrame:
             F.desc_nulls_last("captured_at"),
             F.desc_nulls_last("retweet_count"),
             F.desc_nulls_last("favorite_count"),
+            F.col("text").isNull(),
+            F.col("user.id").isNull(),
         ],
     )
 

@@ -1,7 +1,9 @@
 -- Account-to-account edges from mentions, replies and reposts of current posts.
-WITH cur AS (
-    SELECT * FROM tweets WHERE "user".id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, retweet_count DESC NULLS LAST, favorite_count DESC NULLS LAST) = 1
+WITH latest AS (
+    SELECT * FROM tweets
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, retweet_count DESC NULLS LAST, favorite_count DESC NULLS LAST, text IS NULL, "user".id IS NULL) = 1
+), cur AS (
+    SELECT * FROM latest WHERE "user".id IS NOT NULL
 ), targets AS (
     SELECT id, "user".id AS src, unnest(list_concat(
         coalesce(list_transform(entities.user_mentions, lambda m: m.id), []),

@@ -1,7 +1,7 @@
 -- Distinct current posts per retailer.
 WITH cur AS (
     SELECT * FROM tweets
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, retweet_count DESC NULLS LAST, favorite_count DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, retweet_count DESC NULLS LAST, favorite_count DESC NULLS LAST, text IS NULL, "user".id IS NULL) = 1
 ), clabels AS (
     SELECT c.id, arg_min(r.label, r.priority) AS ecomsite
     FROM cur c JOIN keyword_rules r ON r.rule_set = 'retailer' AND contains(c.text, r.keyword)
