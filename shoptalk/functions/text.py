@@ -53,29 +53,30 @@ def fractional_hour(hhmm: Column) -> Column:
     ).cast("double")
 
 
-def _part(col: Column, group: int) -> Column:
-    return F.regexp_extract(col, POST_TIME_PATTERN, group)
-
-
 def post_wall_clock(col: Column) -> Column:
     """Strictly parsed post time as a UTC wall-clock ``TIMESTAMP_NTZ``.
 
     Null when the text does not have the exact layout, names an impossible
-    date, or names a weekday that does not match the date.
+    date, or names a weekday that does not match the date.  The layout is
+    fixed-width, so one pattern test validates it and the fields are cut by
+    position.
     """
     ok = col.rlike(POST_TIME_PATTERN)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), _part(col, 2))
+
+    def cut(start: int, length: int) -> Column:
+        return F.substring(col, start, length)
+
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), cut(5, 3))
     ts = F.try_make_timestamp_ntz(
-        _part(col, 7).try_cast("int"),
+        cut(27, 4).try_cast("int"),
         month.cast("int"),
-        _part(col, 3).try_cast("int"),
-        _part(col, 4).try_cast("int"),
-        _part(col, 5).try_cast("int"),
-        _part(col, 6).try_cast("decimal(8,6)"),
+        cut(9, 2).try_cast("int"),
+        cut(12, 2).try_cast("int"),
+        cut(15, 2).try_cast("int"),
+        cut(18, 2).try_cast("decimal(8,6)"),
     )
-    weekday = F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), _part(col, 1))
-    same_day = (F.weekday(ts) + 1) == weekday
-    return F.when(ok & same_day, ts)
+    weekday = F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), cut(1, 3))
+    return F.when(ok & ((F.weekday(ts) + 1) == weekday), ts)
 
 
 def utc_instant(wall_clock: Column) -> Column:

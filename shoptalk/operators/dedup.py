@@ -18,25 +18,36 @@ def _pick(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def current_copies(tweets: DataFrame, key: str = "id") -> DataFrame:
+def current_copies(tweets: DataFrame, key: str = "id", keep=None) -> DataFrame:
     """The latest captured copy of each post.
 
     Ties on ``captured_at`` go to the larger ``retweet_count``, then the larger
     ``favorite_count`` (nulls lowest); copies still tied prefer the one that
     has text, then the one that has an author.  Exact repeats collapse to one
     row.
+
+    With ``keep`` (a list of column expressions), only the key and those
+    columns come out, and only they cross the shuffle: derive labels and
+    times from the text before the shuffle instead of moving the text.
     """
-    return _pick(
-        tweets,
-        key,
-        [
-            F.desc_nulls_last("captured_at"),
-            F.desc_nulls_last("retweet_count"),
-            F.desc_nulls_last("favorite_count"),
-            F.col("text").isNull(),
-            F.col("user.id").isNull(),
-        ],
+    order = [
+        F.desc_nulls_last("_captured"),
+        F.desc_nulls_last("_retweets"),
+        F.desc_nulls_last("_favorites"),
+        F.col("_no_text"),
+        F.col("_no_author"),
+    ]
+    staged = tweets.select(
+        F.col(key),
+        F.col("captured_at").alias("_captured"),
+        F.col("retweet_count").alias("_retweets"),
+        F.col("favorite_count").alias("_favorites"),
+        F.col("text").isNull().alias("_no_text"),
+        F.col("user.id").isNull().alias("_no_author"),
+        *(keep if keep is not None else [F.col(c) for c in tweets.columns if c != key]),
     )
+    picked = _pick(staged, key, order)
+    return picked.drop("_captured", "_retweets", "_favorites", "_no_text", "_no_author")
 
 
 def first_copies(tweets: DataFrame, key: str = "id") -> DataFrame:

@@ -80,11 +80,13 @@ def high_volume_authors(raw: DataFrame, k: int = 20) -> DataFrame:
     A post's author is the author of its current copy.  The share needs the
     number of authored posts, a single number computed first.
     """
-    current = current_copies(raw).where(F.col("user.id").isNotNull()).select(
-        "id",
-        F.col("user.id").alias("user_id"),
-        F.to_date(post_wall_clock(F.col("created_at"))).alias("day"),
-    )
+    current = current_copies(
+        raw,
+        keep=[
+            F.col("user.id").alias("user_id"),
+            F.to_date(post_wall_clock(F.col("created_at"))).alias("day"),
+        ],
+    ).where(F.col("user_id").isNotNull())
     per_author = current.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("day").alias("active_days")
     )
@@ -106,10 +108,10 @@ def top_authors_by_retailer(raw: DataFrame, book: RuleBook = RuleBook(), k: int
     Per-retailer totals are a separate aggregation with one row per retailer
     label, joined by broadcast: its size is bounded by the rule table.
     """
-    current = current_copies(raw).where(F.col("text").isNotNull() & F.col("user.id").isNotNull())
-    rows = current.select(
-        first_match(F.col("text"), book.retailer).alias("ecomsite"), F.col("user.id").alias("user_id")
-    ).where(F.col("ecomsite").isNotNull())
+    label = F.when(F.col("text").isNotNull(), first_match(F.col("text"), book.retailer))
+    rows = current_copies(
+        raw, keep=[label.alias("ecomsite"), F.col("user.id").alias("user_id")]
+    ).where(F.col("ecomsite").isNotNull() & F.col("user_id").isNotNull())
     counts = rows.groupBy("ecomsite", "user_id").agg(F.count(F.lit(1)).alias("posts"))
     totals = rows.groupBy("ecomsite").agg(F.count(F.lit(1)).alias("total"))
     top = top_per_group(counts, "ecomsite", [F.desc("posts"), F.asc("user_id")], k)

@@ -105,8 +105,12 @@ def annotator_agreement(annotations: DataFrame) -> DataFrame:
 
 def _annotated_current(raw: DataFrame, annotations: DataFrame, field: str) -> DataFrame:
     consensus = annotation_consensus(annotations).where(F.col(field).isNotNull())
-    current = current_copies(raw).where(F.col("text").isNotNull()).select(
-        F.col("id").alias("tweet_id"), "text"
+    # Only annotated posts are deduplicated: the rest never cross the shuffle.
+    annotated = raw.join(consensus.select(F.col("tweet_id").alias("id")), "id", "left_semi")
+    current = (
+        current_copies(annotated, keep=[F.col("text")])
+        .where(F.col("text").isNotNull())
+        .withColumnRenamed("id", "tweet_id")
     )
     return consensus.select("tweet_id", field).join(current, "tweet_id")
 

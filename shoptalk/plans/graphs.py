@@ -20,17 +20,15 @@ def mention_graph_edges(raw: DataFrame) -> DataFrame:
     Each current post links its author to every distinct other account it
     mentions, replies to or reposts; ``posts`` counts the posts giving an edge.
     """
-    posts = current_copies(raw).where(F.col("user.id").isNotNull())
     targets = F.concat(
         F.coalesce(F.col("entities.user_mentions.id"), F.array().cast("array<bigint>")),
         F.array(F.col("in_reply_to_user_id"), F.col("retweeted_status.user.id")),
     )
-    src = F.col("user.id")
-    linked = posts.select(
-        "id",
-        src.alias("src"),
-        F.explode(F.array_distinct(F.filter(targets, lambda t: t.isNotNull() & (t != src)))).alias("dst"),
-    )
+    posts = current_copies(
+        raw, keep=[F.col("user.id").alias("src"), targets.alias("targets")]
+    ).where(F.col("src").isNotNull())
+    others = F.filter("targets", lambda t: t.isNotNull() & (t != F.col("src")))
+    linked = posts.select("id", "src", F.explode(F.array_distinct(others)).alias("dst"))
     return linked.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("posts"))
 
 
@@ -105,9 +103,12 @@ def repost_cascades(raw: DataFrame) -> DataFrame:
 def cascade_reach_by_retailer(raw: DataFrame, book: RuleBook = RuleBook()) -> DataFrame:
     """Per retailer: the cascades rooted at its posts, their posts, largest and authors."""
     cascades = repost_cascades(raw)
-    roots = current_copies(raw).where(F.col("text").isNotNull()).select(
-        F.col("id").alias("root_id"), first_match(F.col("text"), book.retailer).alias("ecomsite")
-    ).where(F.col("ecomsite").isNotNull())
+    label = F.when(F.col("text").isNotNull(), first_match(F.col("text"), book.retailer))
+    roots = (
+        current_copies(raw, keep=[label.alias("ecomsite")])
+        .where(F.col("ecomsite").isNotNull())
+        .withColumnRenamed("id", "root_id")
+    )
     return (
         cascades.join(roots, "root_id")
         .groupBy("ecomsite")

@@ -71,7 +71,8 @@ def approx_distinct_hashtags_daily(raw: DataFrame, rsd: float = 0.01) -> DataFra
 
 def hashtag_cooccurrence(raw: DataFrame, min_posts: int = 5) -> DataFrame:
     """Pairs of distinct tags used together in at least ``min_posts`` current posts."""
-    posts = current_copies(raw).select(unordered_pairs(F.col("entities.hashtags.text")).alias("pairs"))
+    tags = current_copies(raw, keep=[F.col("entities.hashtags.text").alias("tags")])
+    posts = tags.select(unordered_pairs(F.col("tags")).alias("pairs"))
     pairs = posts.select(F.explode("pairs").alias("p"))
     counts = pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("posts")

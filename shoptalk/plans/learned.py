@@ -40,9 +40,9 @@ SENTIMENTS = ("positive", "neutral", "negative")
 def current_texts(raw: DataFrame) -> DataFrame:
     """``(tweet_id, text)`` of every post whose current copy has text."""
     return (
-        current_copies(raw)
+        current_copies(raw, keep=[F.col("text")])
         .where(F.col("text").isNotNull())
-        .select(F.col("id").alias("tweet_id"), "text")
+        .withColumnRenamed("id", "tweet_id")
     )
 
 

@@ -98,19 +98,19 @@ def capture_lag_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def current_retail_times(raw: DataFrame, book: RuleBook) -> DataFrame:
     """Current copies with text, a retailer and a parseable time: ``(id, ecomsite, wall)``."""
-    current = current_copies(raw).where(F.col("text").isNotNull())
-    return current.select(
-        "id",
-        first_match(F.col("text"), book.retailer).alias("ecomsite"),
-        post_wall_clock(F.col("created_at")).alias("wall"),
-    ).where(F.col("ecomsite").isNotNull() & F.col("wall").isNotNull())
+    label = F.when(F.col("text").isNotNull(), first_match(F.col("text"), book.retailer))
+    current = current_copies(
+        raw, keep=[label.alias("ecomsite"), post_wall_clock(F.col("created_at")).alias("wall")]
+    )
+    return current.where(F.col("ecomsite").isNotNull() & F.col("wall").isNotNull())
 
 
 def retailer_daily_mentions(raw: DataFrame, book: RuleBook = RuleBook()) -> DataFrame:
     """Current retail posts per UTC post day and retailer."""
     rows = current_retail_times(raw, book)
+    # One row per post id after the current-copy pick: rows are distinct ids.
     return rows.groupBy(F.to_date("wall").alias("day"), "ecomsite").agg(
-        F.count_distinct("id").alias("posts")
+        F.count(F.lit(1)).alias("posts")
     )
 
 
@@ -174,7 +174,7 @@ def rolling_24h_mentions(raw: DataFrame, book: RuleBook = RuleBook()) -> DataFra
     """Current retail posts per retailer in 24-hour windows sliding by one hour."""
     rows = current_retail_times(raw, book).withColumn("ts", utc_instant(F.col("wall")))
     windows = rows.groupBy(F.window("ts", "24 hours", "1 hour").alias("w"), "ecomsite").agg(
-        F.count_distinct("id").alias("posts")
+        F.count(F.lit(1)).alias("posts")
     )
     return windows.select(F.col("w.start").alias("window_start"), "ecomsite", "posts")
 
