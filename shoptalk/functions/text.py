@@ -101,8 +101,15 @@ def utc_date(ts: Column) -> Column:
 
 @F.pandas_udf(T.StringType())
 def nfkc(text: pd.Series) -> pd.Series:
-    """Unicode NFKC normal form; nulls stay null."""
-    return text.map(lambda s: unicodedata.normalize("NFKC", s) if isinstance(s, str) else s)
+    """Unicode NFKC normal form; nulls stay null.  ASCII text is already in
+    NFKC form and passes through without being normalised."""
+
+    def one(value):
+        if not isinstance(value, str) or value.isascii():
+            return value
+        return unicodedata.normalize("NFKC", value)
+
+    return text.map(one)
 
 
 def fold_case_width(col: Column) -> Column:
