@@ -1,5 +1,6 @@
 """Run a query's reference SQL in DuckDB over the same Parquet tables and compare."""
 
+import datetime
 import math
 import os
 
@@ -30,6 +31,11 @@ def _norm(v):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v.replace(tzinfo=None))
+    if isinstance(v, datetime.date):
+        # Engines hand a DATE back as a date or as a midnight timestamp.
+        return pd.Timestamp(v)
     return v
 
 
