@@ -21,7 +21,7 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -45,8 +45,10 @@ def rows(df: pd.DataFrame, ordered: bool):
 
 
 def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False):
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a, b = rows(got, ordered), rows(expected, ordered)
+    got = spark_df.collect()
+    assert list(spark_df.columns) == list(expected.columns), (list(spark_df.columns), list(expected.columns))
+    a = [tuple(_norm(v) for v in r) for r in got]
+    a = a if ordered else sorted(a, key=repr)
+    b = rows(expected, ordered)
     assert len(a) == len(b), (len(a), len(b))
     assert a == b
