@@ -16,8 +16,11 @@ from shoptalk.functions.text import post_wall_clock, year_of
 from shoptalk.operators.dedup import current_copies
 from shoptalk.operators.ranking import numbered, top_per_group
 from shoptalk.plans.inputs import tweets_and_rules
+from shoptalk.session import scratch_path
 from shoptalk.sources.tables import read_tweets
 
+HISTORY_COLUMNS = ("user_id", "valid_from", "valid_to", "screen_name", "verified", "is_current")
+
 
 def distinct_accounts_by_year(raw: DataFrame) -> DataFrame:
     """Distinct accounts and rows per account-creation year (cut from the profile time text)."""
@@ -174,6 +177,39 @@ def profile_history(raw: DataFrame) -> DataFrame:
     return versions.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def profile_rows(raw: DataFrame) -> DataFrame:
+    """Profile observations ``(user, captured_at)`` of stored rows, as the history reads them."""
+    return raw.where(F.col("user.id").isNotNull()).select("user", "captured_at")
+
+
+def extend_profile_history(history: DataFrame, later: DataFrame) -> DataFrame:
+    """Append the versions of a later load to a history, closing open versions.
+
+    Closed versions stay as they are.  Each account's open version is fed back
+    as one observation at its start, ahead of the new rows, so a new version
+    closes it (``valid_to`` set, ``is_current`` false) and an unchanged state
+    extends it.  Only open versions and new rows are reprocessed.
+    """
+    closed = history.where(~F.col("is_current"))
+    reopened = history.where(F.col("is_current")).select(
+        F.struct(
+            F.col("user_id").alias("id"),
+            F.col("screen_name").alias("screen_name"),
+            F.col("verified").alias("verified"),
+        ).alias("user"),
+        F.col("valid_from").alias("captured_at"),
+    )
+    observed = later.select(
+        F.struct(
+            F.col("user.id").alias("id"),
+            F.col("user.screen_name").alias("screen_name"),
+            F.col("user.verified").alias("verified"),
+        ).alias("user"),
+        "captured_at",
+    )
+    return closed.unionByName(profile_history(reopened.unionByName(observed)))
+
+
 def distinct_accounts_by_year_job(spark, folder: str) -> DataFrame:
     return distinct_accounts_by_year(read_tweets(spark, folder))
 
@@ -195,5 +231,8 @@ def top_authors_by_retailer_job(spark, folder: str) -> DataFrame:
     return top_authors_by_retailer(tweets, book)
 
 
-def profile_history_job(spark, folder: str) -> DataFrame:
-    return profile_history(read_tweets(spark, folder))
+def profile_history_job(spark, folder: str, out: str | None = None) -> DataFrame:
+    """Write the history table of the stored posts and return it as read back."""
+    path = out or scratch_path(spark, "profile_history")
+    profile_history(read_tweets(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*HISTORY_COLUMNS)

@@ -62,3 +62,19 @@ def test_matches_brute_force_on_stored_posts(spark, sf0001):
     ]
     got = sorted((tuple(r) for r in profile_history(tweets).collect()), key=repr)
     assert got == brute(rows)
+
+
+def test_later_load_extends_history(spark, sf0001):
+    from shoptalk.plans.accounts import extend_profile_history
+
+    tweets = read_tweets(spark, sf0001)
+    middle = tweets.select(F.percentile_approx(F.unix_micros("captured_at"), 0.5, 100000)).first()[0]
+    early = tweets.where(F.unix_micros("captured_at") <= middle)
+    late = tweets.where(F.unix_micros("captured_at") > middle)
+    history = profile_history(early).cache()
+    extended = sorted(
+        (tuple(r) for r in extend_profile_history(history, late.where(F.col("user.id").isNotNull())).collect()),
+        key=repr,
+    )
+    whole = sorted((tuple(r) for r in profile_history(tweets).collect()), key=repr)
+    assert extended == whole
