@@ -87,13 +87,18 @@ def categorized_posts(retail: DataFrame, book: RuleBook = RuleBook()) -> DataFra
     return require(tag_category(retail, book), "category")
 
 
-def hashtag_occurrences(posts: DataFrame) -> DataFrame:
+def hashtag_texts(hashtags: Column) -> Column:
+    """The ``text`` field of each element of a hashtag array, in order."""
+    return hashtags.getField("text")
+
+
+def explode_hashtags(posts: DataFrame) -> DataFrame:
     """One row per hashtag element with non-null text, as ``hashtagText``.
 
     A null or empty hashtag list gives no row; a tag repeated in one post
     gives a row each time.
     """
-    return posts.select(F.explode(F.col("hashtags").getField("text")).alias("hashtagText")).where(
+    return posts.select(F.explode(hashtag_texts(F.col("hashtags"))).alias("hashtagText")).where(
         F.col("hashtagText").isNotNull()
     )
 
@@ -135,7 +140,7 @@ def relations(raw: DataFrame, book: RuleBook = RuleBook()) -> dict[str, DataFram
         "categorized": require(with_category, "category"),
         "with_language": tag_language(retail, book),
         "with_offer": tag_offer(retail, book).select("ecomsite", "offers"),
-        "tags": hashtag_occurrences(in_language(posts, "en")),
+        "tags": explode_hashtags(in_language(posts, "en")),
     }
 
 

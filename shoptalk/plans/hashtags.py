@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptalk.functions.rules import RuleBook
 from shoptalk.functions.text import fold_case_width, post_wall_clock
 from shoptalk.operators.dedup import current_copies
-from shoptalk.operators.labelling import hashtag_occurrences, in_language, posts_of, retail_posts
+from shoptalk.operators.labelling import explode_hashtags, in_language, posts_of, retail_posts
 from shoptalk.operators.pairs import unordered_pairs
 from shoptalk.operators.ranking import numbered, top_per_group
 from shoptalk.plans.inputs import tweets_and_rules
@@ -40,7 +40,7 @@ def top_hashtags_folded(raw: DataFrame, k: int = 12) -> DataFrame:
     """
     lang = F.lower(F.col("lang"))
     english = posts_of(raw).where((lang == "en") | lang.startswith("en-"))
-    tags = hashtag_occurrences(english).withColumn("tag", fold_case_width(F.col("hashtagText")))
+    tags = explode_hashtags(english).withColumn("tag", fold_case_width(F.col("hashtagText")))
     counts = tags.where(F.col("tag") != "").groupBy("tag").agg(
         F.count(F.lit(1)).alias("count"), F.count_distinct("hashtagText").alias("variants")
     )
@@ -54,7 +54,7 @@ def approx_heavy_hashtags(raw: DataFrame, share: float = 0.005) -> DataFrame:
     Counts are exact partial-then-final aggregates; the threshold needs the
     total number of occurrences, a single number computed first.
     """
-    tags = hashtag_occurrences(in_language(posts_of(raw), "en"))
+    tags = explode_hashtags(in_language(posts_of(raw), "en"))
     total = tags.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     counts = tags.groupBy("hashtagText").agg(F.count(F.lit(1)).cast("double").alias("est_count"))
     return counts.where(F.col("est_count") >= F.lit(share * total))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shoptalk.functions.rules import RuleBook, first_match
 from shoptalk.functions.text import minute_of_day, year_of
 from shoptalk.operators.labelling import (
-    hashtag_occurrences,
+    explode_hashtags,
     in_language,
     posts_of,
     retail_posts,
@@ -90,7 +90,7 @@ def top_hashtags(raw: DataFrame, book: RuleBook = RuleBook(), lang: str = "en",
     With or without a retailer; tags keep their case and repeats in one post
     count each time.
     """
-    tags = hashtag_occurrences(in_language(posts_of(raw), lang))
+    tags = explode_hashtags(in_language(posts_of(raw), lang))
     return top_groups(count_by(tags, "hashtagText"), "hashtagText", k)
 
 
