@@ -30,3 +30,30 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's table."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+# Settings for large inputs.  Adaptive execution re-plans at run time: it
+# coalesces small shuffle partitions, splits skewed ones in joins, and turns a
+# join into a broadcast only when a side is measured to be small.  The
+# shuffle partition count is an upper bound that adaptive execution coalesces
+# down to about the advisory size per partition, so each task's share of a
+# shuffle fits in executor memory.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+}
+
+
+def with_scale_settings(builder):
+    """Apply :data:`SCALE_SETTINGS` to a session builder (explicit settings set
+    later on the builder or at submit time still win)."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
