@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptalk.functions.rules import RULE_SETS, RuleBook, contains_any, first_match, matching_labels
+from shoptalk.functions.rules import RULE_SETS, RuleBook, first_match, matching_labels
 from shoptalk.functions.text import fold_case_width, strip_zero_width
 from shoptalk.operators.labelling import label_posts, register_views, relations
 from shoptalk.operators.pairs import unordered_pairs

@@ -3,7 +3,6 @@
 import datetime as dt
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from shoptalk import schema as S
 from shoptalk.functions.rules import CATEGORY_RULES, LANGUAGE_RULES, OFFER_RULES, RETAILER_RULES, RuleBook
