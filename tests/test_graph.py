@@ -64,3 +64,31 @@ def test_tree_roots_and_cycles(spark):
     df = spark.createDataFrame(parents, "node bigint, parent bigint")
     got = {r["node"]: (r["root"], r["depth"]) for r in tree_roots(df).collect()}
     assert got == {1: (1, 0), 2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (1, 1), 6: (6, 0)}
+
+
+def test_influence_rank_on_stored_posts(spark, sf0001):
+    from shoptalk.plans.graphs import account_influence_rank, mention_graph_edges
+    from shoptalk.sources.tables import read_tweets
+
+    edges = mention_graph_edges(read_tweets(spark, sf0001)).collect()
+    got = {r["user_id"]: (r["score"], r["rank"]) for r in account_influence_rank(
+        spark.createDataFrame(edges, "src bigint, dst bigint, posts bigint")
+    ).collect()}
+    nodes = sorted({e["src"] for e in edges} | {e["dst"] for e in edges})
+    idx = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    out_w = {}
+    for e in edges:
+        out_w[e["src"]] = out_w.get(e["src"], 0) + e["posts"]
+    score = np.full(n, 1.0 / n)
+    for _ in range(2000):
+        new = np.full(n, 0.15 / n) + 0.85 * sum(score[idx[v]] for v in nodes if v not in out_w) / n
+        for e in edges:
+            new[idx[e["dst"]]] += 0.85 * score[idx[e["src"]]] * e["posts"] / out_w[e["src"]]
+        done = np.abs(new - score).sum() < 1e-13
+        score = new
+        if done:
+            break
+    assert all(abs(got[v][0] - score[idx[v]]) < 1e-8 for v in nodes)
+    order = sorted(nodes, key=lambda v: (-got[v][0], v))
+    assert [got[v][1] for v in order] == list(range(1, n + 1))
