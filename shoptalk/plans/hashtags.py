@@ -40,9 +40,12 @@ def top_hashtags_folded(raw: DataFrame, k: int = 12) -> DataFrame:
     """
     lang = F.lower(F.col("lang"))
     english = posts_of(raw).where((lang == "en") | lang.startswith("en-"))
-    tags = explode_hashtags(english).withColumn("tag", fold_case_width(F.col("hashtagText")))
-    counts = tags.where(F.col("tag") != "").groupBy("tag").agg(
-        F.count(F.lit(1)).alias("count"), F.count_distinct("hashtagText").alias("variants")
+    # Count each original spelling first, then fold only the distinct spellings:
+    # the normalising function runs once per spelling, not once per occurrence.
+    spellings = explode_hashtags(english).groupBy("hashtagText").agg(F.count(F.lit(1)).alias("n"))
+    folded = spellings.withColumn("tag", fold_case_width(F.col("hashtagText"))).where(F.col("tag") != "")
+    counts = folded.groupBy("tag").agg(
+        F.sum("n").cast("long").alias("count"), F.count(F.lit(1)).alias("variants")
     )
     order = [F.desc("count"), F.asc("tag")]
     return numbered(counts.orderBy(*order).limit(k), order).select("rank", "tag", "count", "variants")
