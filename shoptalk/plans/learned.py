@@ -55,7 +55,7 @@ def labelled_texts(texts: DataFrame, annotations: DataFrame, field: str) -> Data
 
 
 def model_input(texts: DataFrame, book: RuleBook) -> DataFrame:
-    """The columns the models read: ``text`` and the keyword rules' verdicts on
+    """The columns the models read: ``text`` and the keyword rules' own labels on
     the lower-cased, space-squashed text, which the models take as two extra
     tokens and learn how far to trust.  Folding first keeps every input of the
     model blind to case and white space."""
