@@ -114,6 +114,25 @@ def retailer_daily_mentions(raw: DataFrame, book: RuleBook = RuleBook()) -> Data
     )
 
 
+def offer_share_daily(raw: DataFrame, book: RuleBook = RuleBook()) -> DataFrame:
+    """Per UTC post day and retailer: current retail posts, those using offer
+    wording, and their share, to follow promotion campaigns over time."""
+    label = F.when(F.col("text").isNotNull(), first_match(F.col("text"), book.retailer))
+    offer = first_match(F.col("text"), book.offer).isNotNull()
+    current = current_copies(
+        raw,
+        keep=[
+            label.alias("ecomsite"),
+            post_wall_clock(F.col("created_at")).alias("wall"),
+            offer.alias("offer"),
+        ],
+    ).where(F.col("ecomsite").isNotNull() & F.col("wall").isNotNull())
+    out = current.groupBy(F.to_date("wall").alias("day"), "ecomsite").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if("offer").alias("offer_posts")
+    )
+    return out.withColumn("share", (F.col("offer_posts") / F.col("posts")).cast("double"))
+
+
 def retailer_share_of_voice_daily(daily: DataFrame) -> DataFrame:
     """Each retailer's share of the day's retail posts.
 
@@ -207,6 +226,11 @@ def retailer_daily_mentions_job(spark, folder: str) -> DataFrame:
     return retailer_daily_mentions(tweets, book)
 
 
+def offer_share_daily_job(spark, folder: str) -> DataFrame:
+    tweets, book = tweets_and_rules(spark, folder)
+    return offer_share_daily(tweets, book)
+
+
 def retailer_share_of_voice_daily_job(spark, folder: str) -> DataFrame:
     tweets, book = tweets_and_rules(spark, folder)
     return retailer_share_of_voice_daily(retailer_daily_mentions(tweets, book))
