@@ -80,8 +80,8 @@ def follower_change(raw: DataFrame) -> DataFrame:
 def high_volume_authors(raw: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` accounts with the most distinct posts, their share, and active days.
 
-    A post's author is the author of its current copy.  The share needs the
-    number of authored posts, a single number computed first.
+    A post's author is the author of its current copy.  The share divides by
+    the number of authored posts, a one-row aggregate joined to the top rows.
     """
     current = current_copies(
         raw,
@@ -93,16 +93,17 @@ def high_volume_authors(raw: DataFrame, k: int = 20) -> DataFrame:
     per_author = current.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("day").alias("active_days")
     )
-    total = current.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     order = [F.desc("posts"), F.asc("user_id")]
     top = numbered(per_author.orderBy(*order).limit(k), order)
-    return top.select(
+    # The total is one row; it meets the k top rows on a constant key.
+    total = current.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
+    return top.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
         "rank",
         "user_id",
         "posts",
-        (F.col("posts") / F.lit(total)).cast("double").alias("share"),
+        (F.col("posts") / F.col("total")).cast("double").alias("share"),
         "active_days",
-    )
+    ).orderBy("rank")
 
 
 def top_authors_by_retailer(raw: DataFrame, book: RuleBook = RuleBook(), k: int = 5) -> DataFrame:

@@ -54,13 +54,15 @@ def top_hashtags_folded(raw: DataFrame, k: int = 12) -> DataFrame:
 def approx_heavy_hashtags(raw: DataFrame, share: float = 0.005) -> DataFrame:
     """Hashtags making up at least ``share`` of hashtag occurrences in ``en`` posts.
 
-    Counts are exact partial-then-final aggregates; the threshold needs the
-    total number of occurrences, a single number computed first.
+    Counts are exact partial-then-final aggregates; the threshold divides by
+    the total number of occurrences, a one-row aggregate broadcast to them.
     """
     tags = explode_hashtags(in_language(posts_of(raw), "en"))
-    total = tags.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     counts = tags.groupBy("hashtagText").agg(F.count(F.lit(1)).cast("double").alias("est_count"))
-    return counts.where(F.col("est_count") >= F.lit(share * total))
+    # The total is one row, broadcast to the per-tag counts on a constant key.
+    total = tags.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
+    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return joined.where(F.col("est_count") >= F.lit(share) * F.col("total")).select("hashtagText", "est_count")
 
 
 def approx_distinct_hashtags_daily(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
