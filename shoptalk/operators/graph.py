@@ -28,42 +28,46 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``: each node with the smallest node id of its component.
 
     Minimum-label propagation with pointer jumping: each round a node takes
     the smallest label among itself and its neighbours, then the label of its
     label.  Rounds stop when no label changes.
+
+    Once a large component forms, most nodes share one label.  Labels are
+    therefore looked up from a table of the distinct labels in use, so a common
+    label is one row on one side of the join, and adaptive execution can split
+    the other side.
     """
     shared_dir(edges.sparkSession)
-    links = undirected(edges).persist()
-    nodes = links.select(F.col("src").alias("node")).distinct()
-    labels = _settle(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    links = _settle(undirected(edges))
+    labels = _settle(
+        links.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("label"))
+    )
+    kind = labels.schema["label"].dataType
+    while True:
         offers = links.join(labels, links.src == labels.node).select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast(kind).alias("own")
         )
-        nearest = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        hop = nearest.alias("a").join(
-            nearest.alias("b"), F.col("a.label") == F.col("b.node"), "left"
-        ).select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+        nearest = (
+            labels.select("node", "label", F.col("label").alias("own"))
+            .unionByName(offers)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("own").alias("own"))
         )
-        updated = _settle(hop)
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        tops = (
+            nearest.select("label")
+            .distinct()
+            .join(nearest.select(F.col("node").alias("label"), F.col("label").alias("top")), "label")
         )
-        labels = updated
-        if changed == 0:
-            links.unpersist()
+        labels = _settle(
+            nearest.join(tops, "label", "left").select(
+                "node", F.least("label", "top").alias("label"), "own"
+            )
+        )
+        if labels.where("label != own").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
-    links.unpersist()
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
 
 
 def pagerank(
