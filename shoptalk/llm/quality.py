@@ -125,10 +125,10 @@ def measure_rules(
 
     The sample only steers the order of evaluation, never a verdict.
     """
+    fraction = min(1.0, sample_rows / max(docs.count(), 1))
     sample = (
         docs.select(F.coalesce(F.col(text), F.lit("")).alias("_text"))
-        .sample(0.1, seed=17)
-        .limit(sample_rows)
+        .sample(fraction, seed=17)
         .withColumn("_words", words(F.col("_text")))
         .persist()
     )
