@@ -99,7 +99,7 @@ BASE_RULES = (
 
 RULES = (
     Rule("symbols", lambda f: 10 * f("n_symbols") > f("n_words")),
-    Rule("word_length", lambda f: ~(f("word_chars") / f("n_words")).between(3, 10)),
+    Rule("word_length", lambda f: ~f("word_chars").between(3 * f("n_words"), 10 * f("n_words"))),
     Rule("repeated_lines", lambda f: 10 * f("n_dup_lines") > 4 * f("n_lines")),
     Rule("few_letters", lambda f: 10 * f("n_letter_words") < 8 * f("n_words")),
     Rule("ellipses", lambda f: 10 * f("n_ellipsis_lines") > 3 * f("n_lines")),

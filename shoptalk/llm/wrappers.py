@@ -46,6 +46,8 @@ FURNITURE_NAMES = re.compile(
     r"|widget|toolbar|pagination|pager)(?:$|[\s_-])",
     re.I,
 )
+#: Elements that are blocks of text themselves, not places that hold the main text.
+BLOCKS = frozenset("p pre blockquote li dd dt td th h1 h2 h3 h4 h5 h6".split())
 #: Elements whose names describe the page, not themselves.
 UNNAMED = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 
@@ -177,6 +179,7 @@ def _mass(node: list) -> int:
 def region(wrapper: list) -> str:
     """Path of the element that holds the main text."""
     marked: list[tuple[int, int, str]] = []
+    total = _mass(wrapper)
 
     def search(node: list, path: str) -> None:
         for child in node[INSIDE]:
@@ -184,7 +187,8 @@ def region(wrapper: list) -> str:
                 continue
             own, mass = f"{path}/{child[KEY]}", _mass(child)
             tag, *names = child[KEY].split(".")
-            if mass and (tag in ("article", "main") or "main" in names):
+            common = not child[OPTIONAL] or 2 * mass >= total
+            if mass and common and (tag in ("article", "main") or "main" in names):
                 marked.append((mass, len(own), own))
             search(child, own)
 
@@ -196,7 +200,7 @@ def region(wrapper: list) -> str:
     path, node = "", wrapper
     while True:
         heavy = max((n for n in node[INSIDE] if n[KEY] != "#"), key=_mass, default=None)
-        if heavy is None or heavy[REPEATED] or 10 * _mass(heavy) < 7 * max(_mass(node), 1):
+        if heavy is None or heavy[REPEATED] or heavy[KEY].split(".")[0] in BLOCKS | INLINE or 10 * _mass(heavy) < 7 * max(_mass(node), 1):
             return path
         path, node = f"{path}/{heavy[KEY]}", heavy
 
