@@ -97,11 +97,6 @@ OFFER_RULES: Rules = (
 
 RULE_SETS = ("retailer", "category", "language", "offer")
 
-# A rule table is configuration, not data: it is read to the driver to build
-# the labelling expression.  Anything larger than this is refused rather than
-# compiled into an expression the planner cannot handle.
-MAX_RULES = 5000
-
 
 @dataclass(frozen=True)
 class RuleBook:
@@ -118,19 +113,13 @@ class RuleBook:
         return getattr(self, rule_set)
 
     @classmethod
-    def from_table(cls, rules_df: DataFrame, max_rules: int = MAX_RULES) -> "RuleBook":
+    def from_table(cls, rules_df: DataFrame) -> "RuleBook":
         """Build the rule book from a ``keyword_rules`` table.
 
-        Rules are ordered by priority within their rule set.  The table is a
-        fixed-size configuration table; its size is checked before it is read.
+        Rules are ordered by priority within their rule set.  The table is
+        configuration that does not grow with the posts, so it is read whole.
         """
-        rows = (
-            rules_df.select("rule_id", "rule_set", "priority", "keyword", "label")
-            .limit(max_rules + 1)
-            .collect()
-        )
-        if len(rows) > max_rules:
-            raise ValueError(f"keyword rule table has more than {max_rules} rows")
+        rows = rules_df.select("rule_id", "rule_set", "priority", "keyword", "label").collect()
         by_set: dict[str, list] = {name: [] for name in RULE_SETS}
         for r in rows:
             if r.rule_set in by_set and r.keyword is not None:

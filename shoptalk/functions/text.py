@@ -23,7 +23,7 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 POST_TIME_PATTERN = (
     r"^(" + "|".join(WEEKDAYS) + r") (" + "|".join(MONTHS) + r") "
-    r"(\d{2}) (\d{2}):(\d{2}):(\d{2}) \+0000 (\d{4})$"
+    r"(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d) \+0000 (\d{4})\z"
 )
 
 # Zero-width characters removed before case-insensitive matching.
@@ -80,8 +80,13 @@ def post_wall_clock(col: Column) -> Column:
 
 
 def utc_instant(wall_clock: Column) -> Column:
-    """A UTC wall-clock ``TIMESTAMP_NTZ`` as an instant (``TIMESTAMP``)."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall_clock).cast("timestamp")
+    """A UTC wall-clock ``TIMESTAMP_NTZ`` in whole seconds as an instant (``TIMESTAMP``).
+
+    Counted from the epoch, so clock changes of the session time zone play no part.
+    """
+    days = F.unix_date(F.to_date(wall_clock)).cast("long")
+    seconds = F.hour(wall_clock) * 3600 + F.minute(wall_clock) * 60 + F.second(wall_clock)
+    return F.timestamp_seconds(days * 86400 + seconds)
 
 
 def post_time(col: Column) -> Column:
@@ -89,14 +94,9 @@ def post_time(col: Column) -> Column:
     return utc_instant(post_wall_clock(col))
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """An instant's UTC wall-clock time, whatever the session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-
-
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
-    return F.to_date(utc_wall_clock(ts))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
 @F.pandas_udf(T.StringType())

@@ -71,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_rounds: int = 1000
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """``(node, score)``: weighted PageRank with scores summing to 1.
 
@@ -103,7 +103,7 @@ def pagerank(
         )
     )
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         received = (
             links.join(ranks.select(F.col("node").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -127,11 +127,9 @@ def pagerank(
         if stats["change"] < tolerance:
             links.unpersist()
             return ranks.select("node", "score")
-    links.unpersist()
-    raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
 
 
-def tree_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def tree_roots(parents: DataFrame) -> DataFrame:
     """``(node, root, depth)`` for every node of ``(node, parent)``; ``parent`` null at a root.
 
     Pointer jumping: each round a node's ancestor becomes its ancestor's
@@ -149,7 +147,7 @@ def tree_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
     )
     pending = None
-    for _ in range(max_rounds):
+    while True:
         step = state.alias("s").join(
             state.alias("a"), F.col("s.anc") == F.col("a.node"), "left"
         ).select(

@@ -7,8 +7,8 @@ The relations built here are the ones SQL users query by name:
 ``retail``         posts that mention a retailer (``ecomsite`` not null)
 ``with_category``  retail posts with a nullable ``category``
 ``categorized``    retail posts that have a category
-``with_language``  retail posts with a nullable ``language`` label
-``with_offer``     retail posts as ``(ecomsite, offers)``
+``with_language``  retail posts with a ``language`` label
+``with_offer``     retail posts with offer wording, as ``(ecomsite, offers)``
 ``tags``           one row per hashtag occurrence in posts whose ``lang`` is ``en``
 """
 
@@ -138,8 +138,8 @@ def relations(raw: DataFrame, book: RuleBook = RuleBook()) -> dict[str, DataFram
         "retail": retail,
         "with_category": with_category,
         "categorized": require(with_category, "category"),
-        "with_language": tag_language(retail, book),
-        "with_offer": tag_offer(retail, book).select("ecomsite", "offers"),
+        "with_language": require(tag_language(retail, book), "language"),
+        "with_offer": require(tag_offer(retail, book).select("ecomsite", "offers"), "offers"),
         "tags": explode_hashtags(in_language(posts, "en")),
     }
 

@@ -8,6 +8,8 @@ top-k is limited on the map side.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from shoptalk.operators.ranking import numbered, top_per_group
 from shoptalk.plans.inputs import tweets_and_rules
 from shoptalk.session import scratch_path
 from shoptalk.sources.tables import read_tweets
+from shoptalk.sources.versions import finish_version, latest_version, new_version
 
 HISTORY_COLUMNS = ("user_id", "valid_from", "valid_to", "screen_name", "verified", "is_current")
 
@@ -233,7 +236,23 @@ def top_authors_by_retailer_job(spark, folder: str) -> DataFrame:
 
 
 def profile_history_job(spark, folder: str, out: str | None = None) -> DataFrame:
-    """Write the history table of the stored posts and return it as read back."""
-    path = out or scratch_path(spark, "profile_history")
-    profile_history(read_tweets(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    """Bring the history table stored at ``out`` up to the folder's posts and return it.
+
+    The first run builds the history.  Later runs read only posts captured after
+    the last run's newest one: they close open versions and append new ones.
+    """
+    base = out or scratch_path(spark, "profile_history")
+    tweets = read_tweets(spark, folder)
+    before = latest_version(spark, base)
+    if before:
+        until = spark.read.parquet(os.path.join(before, "until")).first()["captured_at"]
+        later = tweets.where(F.col("captured_at") > F.lit(until)) if until else tweets
+        history = extend_profile_history(spark.read.parquet(os.path.join(before, "history")), later)
+    else:
+        until, later, history = None, tweets, profile_history(tweets)
+    after = new_version(spark, base)
+    history.select(*HISTORY_COLUMNS).write.parquet(os.path.join(after, "history"))
+    newest = F.coalesce(F.max("captured_at"), F.lit(until).cast("timestamp"))
+    later.agg(newest.alias("captured_at")).write.parquet(os.path.join(after, "until"))
+    finish_version(spark, after)
+    return spark.read.parquet(os.path.join(after, "history"))

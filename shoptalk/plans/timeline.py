@@ -39,7 +39,7 @@ def posts_by_weekday_hour(raw: DataFrame, book: RuleBook = RuleBook()) -> DataFr
 def posts_per_minute_series(raw: DataFrame, book: RuleBook = RuleBook()) -> DataFrame:
     """Retail posts per calendar minute, days kept apart."""
     rows = _retail_times(raw, book).select(
-        utc_instant(F.date_trunc("minute", F.col("wall"))).alias("minute_start")
+        F.timestamp_seconds(F.floor(F.unix_seconds(utc_instant(F.col("wall"))) / 60) * 60).alias("minute_start")
     )
     return rows.groupBy("minute_start").agg(F.count(F.lit(1)).alias("posts"))
 

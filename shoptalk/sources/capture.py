@@ -79,17 +79,28 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(no_bom, r"^\s+|\s+$", "")
 
 
+def _single_document(text: Column) -> Column:
+    """The parsed line if it is one whole JSON document, else null.
+
+    The parser stops at the end of the first document and ignores what follows.
+    As the only value inside an object inside a list, a line with anything after
+    its first document no longer parses.  The one way around that is to close
+    both and open new ones, so lines that do are parsed again with other brackets.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('[{"line":'), text, F.lit("}]")))
+    whole = F.try_parse_json(F.concat(F.lit('{"line":['), text, F.lit("]}"))).isNotNull()
+    return F.when(~text.rlike(r"\}\s*\]") | whole, F.try_variant_get(wrapped, "$[0].line", "variant"))
+
+
 def parse_capture_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse every capture line; one output row per input line."""
     stripped = clean_line(F.col("line"))
     staged = lines.select(*LINE_COLUMNS, stripped.alias("_s")).withColumn(
-        "_v", F.try_parse_json(F.col("_s"))
+        "_v", _single_document(F.col("_s"))
     )
     v = F.col("_v")
     is_object = _type(v).startswith("OBJECT")
-    # A parsed object must end where the line ends; a line with text after the
-    # closing brace is not one JSON object.
-    is_json = v.isNotNull() & (~is_object | F.col("_s").endswith("}"))
+    is_json = v.isNotNull()
     notice = is_object & (_node(v, "$.delete").isNotNull() | _node(v, "$.limit").isNotNull())
     post_id = _integer(v, "$.id")
     kind = (

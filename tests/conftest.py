@@ -1,18 +1,9 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tweets", "keyword_rules", "post_annotations", "tweet_lines")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
+from data_folders import sf_dir
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,10 @@ LINES = [
     (6, '{"limit":{"track":42}}'),
     (7, '{"id":"7","text":"id as text"}'),
     (8, '{"id":8} trailing'),
+    (10, '{"id":11,"text":"a"}{"id":12,"text":"b"}'),
+    (11, '{"id":13} junk}'),
+    (12, '{"id":14}}] [{"line":{"id":15}'),
+    (13, '{"id":16,"text":"}] fine"}'),
     (9, '{"id":10,"text":null,"entities":{"hashtags":null}}'),
 ]
 
@@ -38,6 +42,10 @@ def test_kinds_and_reasons(spark):
         7: ("quarantine", "no_integer_id"),
         8: ("quarantine", "not_json"),
         9: ("post", None),
+        10: ("quarantine", "not_json"),
+        11: ("quarantine", "not_json"),
+        12: ("quarantine", "not_json"),
+        13: ("post", None),
     }
 
 

@@ -75,9 +75,8 @@ def test_rule_book_from_table_orders_by_priority(spark):
     assert book.category == ()
 
 
-def test_rule_book_refuses_oversized_table(spark):
-    df = spark.range(5).selectExpr(
-        "cast(id as int) rule_id", "'retailer' rule_set", "cast(id as int) priority", "'k' keyword", "'L' label"
+def test_rule_tables_of_any_size_are_read_whole(spark):
+    df = spark.range(6000).selectExpr(
+        "cast(id as int) rule_id", "'retailer' rule_set", "cast(id as int) priority", "'k' || id keyword", "'L' label"
     )
-    with pytest.raises(ValueError):
-        RuleBook.from_table(df, max_rules=3)
+    assert len(RuleBook.from_table(df).retailer) == 6000
