@@ -86,9 +86,9 @@ def write_keyed_table(df: DataFrame, path: str, key: str, partitions: int | None
     """Write ``df`` as Parquet clustered by ``key``: rows hash-partitioned on the
     key and sorted within each file, so later lookups and joins on the key read
     few row groups."""
-    parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    dealt = df.repartition(partitions, key) if partitions else df.repartition(key)
     (
-        df.repartition(parts, key)
+        dealt
         .sortWithinPartitions(key)
         .write.mode("overwrite")
         .parquet(path)
