@@ -4,11 +4,13 @@ Counting words over all training documents comes first.  Those counts give the
 unigram base score, and also everything about subwords that plain counting can
 know: how often each occurs, and which follows which inside words.  Subwords are
 put into classes: frequent ones have a class of their own, the rest share
-classes of about equal weight.  A subword's probability is that of its class
-given the context, times its share of the class.
+classes of about equal weight, and classes form groups of equal size.  A subword's
+probability is that of its group given the context, times that of its class among
+the group's classes given the context, times its share of the class.  So only the
+groups and the classes of one group are weighed against each other at each place.
 
-The class given the context is predicted by one layer of causal self-attention
-in numpy, on top of the counted transitions.  It is trained in rounds: every task
+Groups and classes are predicted by one layer of causal self-attention in numpy,
+on top of the counted transitions.  It is trained in rounds: every task
 trains on windows of its own documents, and the tasks' parameters are averaged
 by the number of windows.  Windows are drawn at a fixed rate from all training
 documents, so training grows with the corpus.
@@ -27,27 +29,33 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptalk.llm.common import read, stored, words
+from shoptalk.llm.common import read, stored
 from shoptalk.llm.tokenizer import default_ranks, encoding
 
-WINDOW, OVERLAP, WIDTH, CLASSES = 32, 8, 16, 384
-#: Windows scored or trained on at once; keeps the arrays in the processor's cache.
-BATCH = 16
+WINDOW, OVERLAP, WIDTH = 32, 8, 16
+GROUPS, MEMBERS = 32, 32
+CLASSES = GROUPS * MEMBERS
+#: Windows scored at once.
+BATCH = 256
 #: Words whose counts and subwords every task holds; the others are looked up by a join.
 FREQUENT = 50_000
-TRAIN_RATE, ROUNDS = 1 / 24, 2
-ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Weight of the plain class frequencies against the counted transitions.
+PRIOR = 50
+TRAIN_RATE, ROUNDS = 1 / 8, 2
+#: Distinct words or pairs that a task counts before it passes them on.
+COUNTED_AT_ONCE = 500_000
 
 
-def normal_words(text: Column) -> Column:
-    return words(F.translate(text, ASCII_UPPER, ASCII_LOWER))
+def split_words(text: str | None) -> list[bytes]:
+    """Lower-cased words; on bytes, lower and split touch ASCII letters and ASCII white space only."""
+    return (text or "").encode("utf-8", "replace").lower().split()
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -56,17 +64,37 @@ def is_held_out(doc_id: Column) -> Column:
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``(word, n)`` over all texts of ``docs``."""
-    return docs.select(F.explode(normal_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update(split_words(text))
+                if len(found) > COUNTED_AT_ONCE:
+                    yield out(found)
+                    found.clear()
+        yield out(found)
+
+    def out(found: Counter) -> pd.DataFrame:
+        words = pd.Series([w.decode() for w in found], dtype=object)
+        return pd.DataFrame({"word": words, "n": np.fromiter(found.values(), np.int64, len(found))})
+
+    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
 class Model:
-    """``follows`` has the counted log probability of each class after each class."""
+    """Counted log probabilities and trained weights.
+
+    ``to_group[b, g]`` is for group ``g`` after class ``b``, ``to_member[g, b, m]``
+    for the group's class ``m`` among its own, and ``share`` for a subword in its class.
+    """
 
     ranks: str
     class_of: np.ndarray
     share: np.ndarray
-    follows: np.ndarray
+    to_group: np.ndarray
+    to_member: np.ndarray
     weights: dict[str, np.ndarray]
 
     @property
@@ -88,7 +116,7 @@ def subword_statistics(counts: DataFrame, ranks: str) -> tuple[np.ndarray, DataF
                 ids = encode(" " + word)
                 for pair in zip([-1, *ids[:-1]], ids, strict=True):
                     pairs[pair] += n
-            if len(pairs) > 1_000_000:
+            if len(pairs) > COUNTED_AT_ONCE:
                 yield _pairs(pairs)
                 pairs.clear()
         yield _pairs(pairs)
@@ -132,61 +160,129 @@ def untrained_model(counts: DataFrame, documents: int, ranks: str) -> Model:
         for batch in batches:
             yield pd.DataFrame({"b": to_class[batch["before"]], "a": to_class[batch["after"]], "n": batch["n"]})
 
-    inside = np.full((CLASSES, CLASSES), 0.0)
-    first = np.zeros(CLASSES)
-    for b, a, n in pairs.mapInPandas(classes, "b int, a int, n long").groupBy("b", "a").agg(F.sum("n")).collect():
-        if b < 0:
-            first[a] += n
-        else:
-            inside[b, a] += n
+    counted = pairs.mapInPandas(classes, "b int, a int, n long").groupBy("b", "a").agg(F.sum("n").alias("n")).toArrow()
+    before, after, n = (counted[c].to_numpy() for c in ("b", "a", "n"))
+    inside, first = np.zeros((CLASSES, CLASSES)), np.zeros(CLASSES)
+    goes_on = before >= 0
+    inside[before[goes_on], after[goes_on]] = n[goes_on]
+    first[after[~goes_on]] = n[~goes_on]
     first[-1] += documents
     # What does not go on inside a word goes on with a new word or ends the text.
     mass = np.bincount(class_of, totals, CLASSES)
     ends = np.maximum(mass - inside.sum(1), 0)
-    follows = inside + np.outer(ends, first / max(first.sum(), 1)) + 0.5 * (mass + 1) / (mass + 1).sum()
-    follows[-1] = first + 0.5
+    follows = inside + np.outer(ends, first / max(first.sum(), 1)) + PRIOR * (mass + 1) / (mass + 1).sum()
+    follows[-1] = first + PRIOR / CLASSES
+    follows = follows.reshape(CLASSES, GROUPS, MEMBERS)
+    groups = follows.sum(2)
     rng = np.random.default_rng(11)
-    shape = {"emb": (CLASSES, WIDTH), "pos": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
-    weights = {n: rng.normal(0, 0.02 if n in ("pos", "out") else WIDTH**-0.5, s).astype(np.float32) for n, s in shape.items()}
-    return Model(ranks, class_of, share.astype(np.float32), np.log(follows / follows.sum(1, keepdims=True)).astype(np.float32), weights)
+    shapes = {
+        "emb": (CLASSES, WIDTH),
+        "pos": (WINDOW, WIDTH),
+        "q": (WIDTH, WIDTH),
+        "k": (WIDTH, WIDTH),
+        "v": (WIDTH, WIDTH),
+        "group": (WIDTH, GROUPS),
+        "member": (GROUPS, WIDTH, MEMBERS),
+    }
+    small = ("pos", "group", "member")
+    return Model(
+        ranks,
+        class_of,
+        share.astype(np.float32),
+        np.log(groups / groups.sum(1, keepdims=True)).astype(np.float32),
+        np.ascontiguousarray(np.log(follows / groups[..., None]).transpose(1, 0, 2), np.float32),
+        {n: rng.normal(0, 0.02 if n in small else WIDTH**-0.5, s).astype(np.float32) for n, s in shapes.items()},
+    )
 
 
-_MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_PAST = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
-def _forward(model: Model, classes: np.ndarray) -> dict[str, np.ndarray]:
-    """Masked self-attention over a batch of windows; ``p`` has the unnormalised and ``z`` the summed class probabilities."""
-    w = model.weights
-    x = w["emb"][classes] + w["pos"]
-    q, k, v = x @ w["q"], x @ w["k"], x @ w["v"]
-    a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + _MASK
-    a = np.exp(a - a.max(-1, keepdims=True))
-    a /= a.sum(-1, keepdims=True)
-    h = x + a @ v
-    logits = h @ w["out"]
-    logits += model.follows[classes]
-    p = np.exp(logits)
-    return {"x": x, "q": q, "k": k, "v": v, "a": a, "h": h, "logits": logits, "p": p, "z": p.sum(-1)}
+def _sums(m: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which numpy does faster as a product."""
+    return m @ np.ones(m.shape[-1], np.float32)
+
+
+def _attend(w: dict[str, np.ndarray], classes: np.ndarray) -> dict[str, np.ndarray]:
+    """Masked self-attention over a batch of windows; ``h`` is its output."""
+    x = w["emb"][classes]
+    x += w["pos"]
+    q, k, v = x @ (w["q"] * np.float32(WIDTH**-0.5)), x @ w["k"], x @ w["v"]
+    a = q @ k.transpose(0, 2, 1)
+    np.exp(np.minimum(a, 60, out=a), out=a)
+    a *= _PAST
+    total = _sums(a)[..., None]
+    return {"x": x, "q": q, "k": k, "v": v, "a": a, "total": total, "h": x + a @ v / total}
+
+
+@dataclass
+class _Predicted:
+    """Predictions for the places ``at`` of a batch, which are ordered by target group."""
+
+    at: np.ndarray
+    h: np.ndarray
+    group: np.ndarray
+    member: np.ndarray
+    spans: list[tuple[int, slice]]
+    group_logits: np.ndarray
+    member_logits: np.ndarray
+
+
+def _predict(model: Model, h: np.ndarray, classes: np.ndarray, targets: np.ndarray, real: np.ndarray) -> _Predicted:
+    at = np.flatnonzero(real)
+    wanted = targets.ravel()[at]
+    order = np.argsort((wanted // MEMBERS).astype(np.int16), kind="stable")
+    at, wanted = at[order], wanted[order]
+    group, member = wanted // MEMBERS, wanted % MEMBERS
+    h, before = _flat(h)[at], classes.ravel()[at]
+    edges = np.searchsorted(group, np.arange(GROUPS + 1)).tolist()
+    spans = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if a < b]
+    members = model.to_member[group, before]
+    for g, span in spans:
+        members[span] += h[span] @ model.weights["member"][g]
+    return _Predicted(at, h, group, member, spans, h @ model.weights["group"] + model.to_group[before], members)
 
 
 def _flat(m: np.ndarray) -> np.ndarray:
     return m.reshape(-1, m.shape[-1])
 
 
+def _error(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Gradient of the mean loss by the logits."""
+    d = np.exp(logits)
+    d /= _sums(d)[:, None]
+    d[np.arange(len(d)), target] -= 1
+    return d / np.float32(max(len(d), 1))
+
+
 def _gradients(model: Model, classes: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
-    w, f = model.weights, _forward(model, classes)
-    d = f["p"] / f["z"][..., None]
-    np.put_along_axis(d, targets[..., None], np.take_along_axis(d, targets[..., None], -1) - 1, -1)
-    d *= (real / max(real.sum(), 1))[..., None].astype(np.float32)
-    dh = d @ w["out"].T
-    da, dv = dh @ f["v"].transpose(0, 2, 1), f["a"].transpose(0, 2, 1) @ dh
-    ds = f["a"] * (da - (da * f["a"]).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
-    dq, dk = ds @ f["k"], ds.transpose(0, 2, 1) @ f["q"]
+    w = model.weights
+    f = _attend(w, classes)
+    p = _predict(model, f["h"], classes, targets, real)
+    by_group, by_member = _error(p.group_logits, p.group), _error(p.member_logits, p.member)
+    own, member = by_group @ w["group"].T, np.zeros_like(w["member"])
+    for g, span in p.spans:
+        own[span] += by_member[span] @ w["member"][g].T
+        member[g] = p.h[span].T @ by_member[span]
+    dh = np.zeros_like(f["h"])
+    _flat(dh)[p.at] = own
+    a = f["a"] / f["total"]
+    da, dv = dh @ f["v"].transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
+    ds = a * (da - _sums(da * a)[..., None])
+    dq, dk = ds @ f["k"] * np.float32(WIDTH**-0.5), ds.transpose(0, 2, 1) @ f["q"]
     dx = dh + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
     emb = np.zeros_like(w["emb"])
     np.add.at(emb, classes.ravel(), _flat(dx))
     x = _flat(f["x"]).T
-    return {"emb": emb, "pos": dx.sum(0), "q": x @ _flat(dq), "k": x @ _flat(dk), "v": x @ _flat(dv), "out": _flat(f["h"]).T @ _flat(d)}
+    return {
+        "emb": emb,
+        "pos": dx.sum(0),
+        "q": x @ _flat(dq),
+        "k": x @ _flat(dk),
+        "v": x @ _flat(dv),
+        "group": p.h.T @ by_group,
+        "member": member,
+    }
 
 
 def _windows(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,57 +305,73 @@ def _log10_scores(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     owner = np.repeat(np.arange(len(texts)), [len(p[0]) for p in parts])
     sums = np.empty(len(inputs))
     for i in range(0, len(inputs), BATCH):
-        classes, wanted = model.class_of[inputs[i : i + BATCH]], targets[i : i + BATCH]
-        f = _forward(model, classes)
-        logs = np.take_along_axis(f["logits"], model.class_of[wanted][..., None], -1)[..., 0] - np.log(f["z"])
-        sums[i : i + BATCH] = ((logs + model.share[wanted]) * real[i : i + BATCH]).sum(-1, dtype=np.float64)
+        classes, wanted, scored = model.class_of[inputs[i : i + BATCH]], targets[i : i + BATCH], real[i : i + BATCH]
+        p = _predict(model, _attend(model.weights, classes)["h"], classes, model.class_of[wanted], scored)
+        each = np.arange(len(p.at))
+        logs = p.group_logits[each, p.group] + p.member_logits[each, p.member] + model.share[wanted.ravel()[p.at]]
+        logs -= np.log(_sums(np.exp(p.group_logits)) * _sums(np.exp(p.member_logits)))
+        sums[i : i + BATCH] = np.bincount(p.at // WINDOW, logs, len(classes))
     return np.bincount(owner, sums, len(texts)) / np.log(10)
 
 
-class _Subwords:
-    """Subword ids of texts, with those of frequent words at hand."""
-
-    def __init__(self, ranks: str, frequent: dict[str, int]):
-        self.encode = encoding(ranks).encode_ordinary
-        self.known = {w: self.encode(" " + w) for w in frequent}
+class Lexicon:
+    """Frequent words with the log10 of their base probability and their subwords."""
 
-    def ids(self, found: list[str]) -> np.ndarray:
-        known, encode = self.known, self.encode
-        return np.fromiter(chain.from_iterable(known.get(w) or encode(" " + w) for w in found), np.int64)
+    def __init__(self, words: list[str], logs: np.ndarray, ranks: str):
+        self.ranks, self.logs = ranks, logs
+        self.place = {w.encode(): i for i, w in enumerate(words)}
+        found = encoding(ranks).encode_ordinary_batch([" " + w for w in words], num_threads=1)
+        self.sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.subwords = np.fromiter(chain.from_iterable(found), np.int64, self.sizes.sum())
 
+    def places(self, found: list[bytes]) -> np.ndarray:
+        """Place of each word in the lexicon, -1 for others."""
+        return np.fromiter(map(self.place.get, found, repeat(-1)), np.int64, len(found))
 
-def _split(text: str | None) -> list[str]:
-    # On bytes, lower and split touch ASCII letters and ASCII white space only.
-    return [w.decode() for w in (text or "").encode("utf-8", "replace").lower().split()]
+    def split(self, found: list[bytes], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Subwords of all words one after another, and how many each word has."""
+        encode, others = encoding(self.ranks).encode_ordinary, np.flatnonzero(places < 0)
+        more = [encode(" " + found[i].decode()) for i in others.tolist()]
+        places = places.copy()
+        places[others] = len(self.sizes) + np.arange(len(others))
+        known = np.concatenate([self.sizes, np.fromiter(map(len, more), np.int64, len(more))])
+        flat = np.concatenate([self.subwords, np.fromiter(chain.from_iterable(more), np.int64)])
+        starts, sizes = (np.cumsum(known) - known)[places], known[places]
+        return flat[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
 
 
-def train(docs: DataFrame, model: Model, frequent: dict[str, int], rate: float = TRAIN_RATE, rounds: int = ROUNDS) -> Model:
+def train(docs: DataFrame, model: Model, lexicon: Lexicon, rate: float = TRAIN_RATE, rounds: int = ROUNDS) -> Model:
     """Train the attention layer on windows drawn at ``rate`` from the texts of ``docs``."""
     spark = docs.sparkSession
     shapes = {n: w.shape for n, w in model.weights.items()}
     for number in range(rounds):
-        shared = spark.sparkContext.broadcast((model, frequent))
+        shared = spark.sparkContext.broadcast((model, lexicon))
 
         def fit(batches: Iterator[pd.DataFrame], shared=shared, number=number) -> Iterator[pd.DataFrame]:
             from pyspark import TaskContext
 
-            start, words_ = shared.value
+            start, known = shared.value
             own = replace(start, weights={n: w.copy() for n, w in start.weights.items()})
-            subwords = _Subwords(own.ranks, words_)
             rng = np.random.default_rng([number, TaskContext.get().partitionId()])
             moments = {n: (np.zeros_like(w), np.zeros_like(w)) for n, w in own.weights.items()}
             seen = steps = 0
             for batch in batches:
-                drawn = []
+                # Words take about 2.5 subwords; a window starts at a word of its own.
+                parts, ends = [], []
                 for text in batch["text"]:
-                    found = _split(text)
-                    # Words take about 2.5 subwords; a window starts at a word of its own.
-                    for _ in range(rng.poisson(rate * (len(found) * 2.5 + 1) / WINDOW)):
-                        at = int(rng.integers(-1, max(len(found), 1)))
-                        ids = subwords.ids(found[max(at, 0) : max(at, 0) + WINDOW + 1])
-                        part = np.concatenate(([own.end] if at < 0 else [], ids, [own.end] if max(at, 0) + WINDOW >= len(found) else []))[: WINDOW + 1]
-                        if len(part) > 1:
-                            drawn.append(np.pad(part.astype(np.int64), (0, WINDOW + 1 - len(part)), constant_values=-1))
+                    found = split_words(text)
+                    for at in rng.integers(-1, max(len(found), 1), rng.poisson(rate * (len(found) * 2.5 + 1) / WINDOW)).tolist():
+                        parts.append(found[max(at, 0) : max(at, 0) + WINDOW + 1])
+                        ends.append((at < 0, max(at, 0) + WINDOW >= len(found)))
+                every = list(chain.from_iterable(parts))
+                ids, sizes = known.split(every, known.places(every))
+                words_end = np.cumsum([0, *map(len, parts)])
+                cuts = np.concatenate(([0], np.cumsum(sizes)))[words_end].tolist()
+                drawn = []
+                for (opens, closes), a, b in zip(ends, cuts, cuts[1:], strict=False):
+                    part = np.concatenate(([own.end] * opens, ids[a:b], [own.end] * closes))[: WINDOW + 1]
+                    if len(part) > 1:
+                        drawn.append(np.pad(part.astype(np.int64), (0, WINDOW + 1 - len(part)), constant_values=-1))
                 rng.shuffle(drawn)
                 for i in range(0, len(drawn), 64):
                     block = np.array(drawn[i : i + 64])
@@ -301,34 +413,36 @@ def score(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     types, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     total, types = total + documents, types + bool(documents)
     log_all = float(np.log10(total + 0.1 * (types + 1)))
-    frequent = {r["word"]: r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
-    model = train(training, untrained_model(counts, documents, ranks), frequent)
-    shared = spark.sparkContext.broadcast((model, frequent))
+    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    lexicon = Lexicon(frequent["word"].tolist(), np.log10(frequent["n"].to_numpy(float) + 0.1) - log_all, ranks)
+    model = train(training, untrained_model(counts, documents, ranks), lexicon)
+    shared = spark.sparkContext.broadcast((model, lexicon))
     end_score = float(np.log10(documents + 0.1)) - log_all
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, words_ = shared.value
-        subwords = _Subwords(own.ranks, words_)
-        logs = {w: float(np.log10(n + 0.1)) - log_all for w, n in words_.items()}
+        own, known = shared.value
         for whole in batches:
             for i in range(0, len(whole), 256):
                 batch = whole.iloc[i : i + 256]
-                found = [_split(t) for t in batch["text"]]
-                sums, rare = [], []
-                for text in found:
-                    known = [logs[w] for w in text if w in logs]
-                    sums.append((len(text), len(known), float(np.sum(known)) + end_score))
-                    others = Counter(w for w in text if w not in logs) if len(known) < len(text) else {}
-                    rare.append([{"word": w, "times": n} for w, n in others.items()])
-                n, known, base = zip(*sums, strict=True)
+                texts = [split_words(t) for t in batch["text"]]
+                n = np.fromiter(map(len, texts), np.int64, len(texts))
+                found = list(chain.from_iterable(texts))
+                places = known.places(found)
+                owner = np.repeat(np.arange(len(texts)), n)
+                here = places >= 0
+                rare: list[Counter] = [Counter() for _ in texts]
+                for at, text in zip(np.flatnonzero(~here).tolist(), owner[~here].tolist(), strict=True):
+                    rare[text][found[at]] += 1
+                ids, sizes = known.split(found, places)
+                cuts = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum(n)[:-1]]
                 yield pd.DataFrame(
                     {
                         "doc_id": batch["doc_id"].to_numpy(),
                         "n_words": n,
-                        "known": known,
-                        "base": base,
-                        "score": _log10_scores(own, [subwords.ids(t) for t in found]),
-                        "rare": rare,
+                        "known": np.bincount(owner[here], minlength=len(texts)),
+                        "base": np.bincount(owner[here], known.logs[places[here]], len(texts)) + end_score,
+                        "score": _log10_scores(own, np.split(ids, cuts)),
+                        "rare": [[{"word": w.decode(), "times": k} for w, k in c.items()] for c in rare],
                     }
                 )
 
