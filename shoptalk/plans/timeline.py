@@ -96,11 +96,11 @@ def capture_lag_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def current_retail_times(raw: DataFrame, book: RuleBook) -> DataFrame:
-    """Current copies with text, a retailer and a parseable time: ``(id, ecomsite, wall)``."""
+def current_retail_times(raw: DataFrame, book: RuleBook, *cols) -> DataFrame:
+    """Current copies with text, a retailer and a parseable time: ``(id, ecomsite, wall)`` and ``cols``."""
     label = F.when(F.col("text").isNotNull(), first_match(F.col("text"), book.retailer))
     current = current_copies(
-        raw, keep=[label.alias("ecomsite"), post_wall_clock(F.col("created_at")).alias("wall")]
+        raw, keep=[label.alias("ecomsite"), post_wall_clock(F.col("created_at")).alias("wall"), *cols]
     )
     return current.where(F.col("ecomsite").isNotNull() & F.col("wall").isNotNull())
 

@@ -151,6 +151,12 @@ def delete_notices(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == "delete").select(*NOTICE_COLUMNS)
 
 
+def limit_notices(lines: DataFrame) -> DataFrame:
+    """Rate-limit notices among capture lines, with ``track``: posts withheld since the collector connected."""
+    parsed = lines.select(*LINE_COLUMNS, _single_document(clean_line(F.col("line"))).alias("_v"))
+    return parsed.select(*LINE_COLUMNS, _integer(F.col("_v"), "$.limit.track").alias("track")).where("track >= 0")
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == "quarantine").select("line_id", "reason")
 
