@@ -143,6 +143,31 @@ def parse_capture_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def post_records(lines: DataFrame) -> DataFrame:
+    """Every capture line that is not blank as a post record in the stored posts' nested shape.
+
+    Fields are read with the type checks above, whatever else the line holds.
+    Notices and broken lines are records too, with nulls where a field is absent.
+    """
+    text = lines.select(clean_line(F.col("line")).alias("_s")).where("_s != ''")
+    v = F.col("_v")
+    return text.select(_single_document(F.col("_s")).alias("_v")).select(
+        _integer(v, "$.id").alias("id"),
+        _string(v, "$.created_at").alias("created_at"),
+        _string(v, "$.text").alias("text"),
+        _string(v, "$.lang").alias("lang"),
+        _counter(v, "$.retweet_count").alias("retweet_count"),
+        F.struct(_string(v, "$.place.country_code").alias("country_code")).alias("place"),
+        F.struct(F.transform(_hashtags(v), lambda t: F.struct(t.alias("text"))).alias("hashtags")).alias("entities"),
+        F.struct(
+            _integer(v, "$.user.id").alias("id"),
+            _string(v, "$.user.screen_name").alias("screen_name"),
+            _counter(v, "$.user.followers_count").alias("followers_count"),
+            _string(v, "$.user.created_at").alias("created_at"),
+        ).alias("user"),
+    )
+
+
 def capture_posts(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == "post").select(*POST_COLUMNS)
 

@@ -3,10 +3,12 @@
 import json
 import os
 
+from shoptalk.functions.rules import RuleBook
 from shoptalk.operators.labelling import register_views
 from shoptalk.plans.inputs import tweets_and_rules
-from shoptalk.plans.jobs import run_reports_on_post_json
+from shoptalk.plans.jobs import run_reports, run_reports_on_post_json
 from shoptalk.plans.labels import relation_sizes_job
+from shoptalk.sources.capture import post_records
 
 
 def test_views_match_their_sizes(spark, sf0001):
@@ -24,3 +26,21 @@ def test_reports_run_on_post_json(spark, scratch):
         out.writelines(json.dumps(p) + "\n" for p in posts)
     rows = run_reports_on_post_json(spark, path, os.path.join(scratch, "out"), [1, 8]).collect()
     assert [(r["report_id"], r["key"], r["count"]) for r in rows] == [(1, "AMAZON", 3), (8, "AMAZON", 3)]
+
+
+def test_reports_run_on_capture_lines(spark, scratch):
+    # Capture lines made up for the test: a post, its repeat, a notice with text, a broken and a blank line.
+    post = '{"id":1,"text":"ebay offer","lang":"en","retweet_count":"3","user":{"id":5,"screen_name":"a","followers_count":7}}'
+    lines = [post, "\ufeff " + post, '{"delete":{},"text":"amazon"}', '{"id":2,"text":"amazon', " "]
+    records = post_records(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert records.count() == 4
+    rows = run_reports(spark, records, RuleBook(), os.path.join(scratch, "out"), [1, 7, 9]).collect()
+    assert [(r["report_id"], r["key"], r["count"]) for r in rows] == [
+        (1, "EBAY", 2),
+        (1, "AMAZON", 1),
+        (7, "EBAY", 2),
+        (9, "a", 7),
+        (9, "a", 7),
+        (9, None, None),
+        (9, None, None),
+    ]
