@@ -8,7 +8,7 @@ each other in the same way, so every task folds its own pages first and only
 wrappers, a few hundred characters each, are exchanged.
 
 The wrapper shows where the host keeps its text: in an article or main element,
-or else in the element that holds most of the text outside links and page
+or else in the innermost element that holds all text outside links and page
 furniture.  From that region every page's own text is taken, block by block.
 
 A null or empty page has an empty text.  A page without the host's region is read
@@ -194,13 +194,12 @@ def region(wrapper: list) -> str:
 
     search(wrapper, "")
     if marked:
-        # The innermost one that still holds most of the text.
-        most = max(marked)[0]
-        return max((m for m in marked if 2 * m[0] >= most), key=lambda m: m[1])[2]
+        # The one with the most text, and the innermost of those that hold the same.
+        return max(marked)[2]
     path, node = "", wrapper
     while True:
         heavy = max((n for n in node[INSIDE] if n[KEY] != "#"), key=_mass, default=None)
-        if heavy is None or heavy[REPEATED] or heavy[KEY].split(".")[0] in BLOCKS | INLINE or 10 * _mass(heavy) < 7 * max(_mass(node), 1):
+        if heavy is None or heavy[REPEATED] or heavy[KEY].split(".")[0] in BLOCKS | INLINE or _mass(heavy) < max(_mass(node), 1):
             return path
         path, node = f"{path}/{heavy[KEY]}", heavy
 

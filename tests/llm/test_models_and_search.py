@@ -38,6 +38,14 @@ def test_pages_give_their_main_text(spark):
     }
 
 
+def test_regions_leave_no_text_behind():
+    body = "word " * 60
+    plain = f"<body><h1>Title</h1><div class=intro>lead</div><div class=content>{body}</div></body>"
+    inside = f"<main><h1>Title</h1><p>{body}</p><article><p>{body * 2}</p></article></main>"
+    for html, expected in ((plain, f"Title\n\nlead\n\n{body.strip()}"), (inside, f"Title\n\n{body.strip()}\n\n{(body * 2).strip()}")):
+        assert wrappers.main_text(html, wrappers.region(wrappers.expression(wrappers.parse(html)))) == expected
+
+
 def test_alignment_finds_optional_and_repeated_parts():
     pages = ["<div><h1>a</h1><p>x</p></div>", "<div><h1>b</h1><p>x</p><p>y</p><hr><ul></ul></div>"]
     one, two = (wrappers.expression(wrappers.parse(p)) for p in pages)
