@@ -8,9 +8,9 @@ guarantee of winnowing.  A single line of ``gram_words`` words or more is
 always selected.
 
 A selected gram that occurred before (in a document with a smaller id, or
-further up in the same one) is a repeat.  It is matched with its first
-occurrence, the match is extended line by line in both directions, and the
-matched lines are deleted.  The first occurrence of every passage stays.
+further up in the same one) is a repeat.  It is extended line by line in both
+directions as long as any earlier text has the same lines, and all these lines
+are deleted.  The first occurrence of every passage stays.
 
 Lines without a word never match by themselves; they go when they stand between
 deleted lines.  A null text stays null, and a text whose lines all repeat
@@ -61,6 +61,7 @@ def _selected(lines: DataFrame, gram_words: int) -> DataFrame:
         *_KEY,
         "at",
         "gram",
+        F.count("*").over(ahead).cast("int").alias("n_lines"),
         F.array_contains(
             F.collect_set("pick").over(by_word.rangeBetween(1 - gram_words, 0)), F.col("start")
         ).alias("selected"),
@@ -70,13 +71,16 @@ def _selected(lines: DataFrame, gram_words: int) -> DataFrame:
     return around.where("selected").drop("selected")
 
 
-def _matching(a: Column, b: Column) -> Column:
-    """How many leading lines of two lists are equal."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x["h"] == y["h"], F.lit(False)))
-    return bind(
-        same,
-        lambda s: F.when(F.array_position(s, False) == 0, F.size(s)).otherwise(F.array_position(s, False) - 1).cast("int"),
+def _runs(lines: Column, least: Column, side: str) -> Column:
+    """The first ``least`` lines, one more, and so on: a key for each run with its gram, and its last line."""
+    hashes = lines["h"]
+    runs = F.transform(
+        F.sequence(least, F.size(lines)),
+        lambda i: F.struct(
+            F.xxhash64("gram", F.lit(side), F.slice(hashes, 1, i)).alias("run"), F.get(lines, i - 1)["at"].alias("end")
+        ),
     )
+    return F.when(F.size(lines) >= least, runs).otherwise(F.array().cast("array<struct<run:bigint,end:int>>"))
 
 
 def repeated_lines(docs: DataFrame, gram_words: int = 25) -> DataFrame:
@@ -85,20 +89,14 @@ def repeated_lines(docs: DataFrame, gram_words: int = 25) -> DataFrame:
     Ranges hold the first and last line number, are disjoint and in order.
     """
     grams = stored(_selected(_lines(docs), gram_words), "line-grams")
-    first = (
-        grams.groupBy("gram")
-        .agg(F.count("*").alias("n"), F.min(F.struct(*_KEY, "at", "before", "after")).alias("first"))
-        .where("n > 1")
-        .drop("n")
-    )
-    later = grams.join(first, "gram").where(
-        ~F.struct(*_KEY, "at").eqNullSafe(F.struct("first._doc", "first._hash", "first.at"))
-    )
-    back = _matching(F.col("before"), F.col("first.before"))
-    ranges = later.select(
-        *_KEY,
-        F.coalesce(F.get("before", back - 1)["at"], F.col("at")).alias("from"),
-        F.coalesce(F.get("after", _matching(F.col("after"), F.col("first.after")) - 1)["at"], F.col("at")).alias("to"),
+    shared = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    around = F.concat(_runs(F.col("after"), F.col("n_lines"), "after"), _runs(F.col("before"), F.lit(1), "before"))
+    runs = grams.join(shared, "gram", "left_semi").select(*_KEY, "at", F.inline(around))
+    place = F.struct(*_KEY, "at")
+    first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    later = runs.join(first, "run").where(~place.eqNullSafe(F.col("first")))
+    ranges = later.groupBy(*_KEY, "at").agg(
+        F.min(F.least("at", "end")).alias("from"), F.max(F.greatest("at", "end")).alias("to")
     )
     order = Window.partitionBy(*_KEY).orderBy("from", "to")
     reached = F.max("to").over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -105,6 +105,23 @@ def test_later_repeats_go_and_first_stay(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_repeats_are_extended_along_the_text_that_shares_most(spark):
+    common, before, after = prose(30, 30), prose(31, 24), prose(32, 24)
+    texts = [
+        f"{prose(33, 20)}\n{common}\n{prose(34, 20)}",
+        f"{prose(35, 20)}\n{common}\n{after}\n{prose(36, 20)}",
+        f"{prose(37, 20)}\n{before}\n{common}\n{prose(38, 20)}",
+        f"{prose(39, 20)}\n{before}\n{common}\n{after}\n{prose(40, 20)}",
+    ]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
+    assert got == {
+        0: texts[0],
+        1: f"{prose(35, 20)}\n{after}\n{prose(36, 20)}",
+        2: f"{prose(37, 20)}\n{before}\n{prose(38, 20)}",
+        3: f"{prose(39, 20)}\n{prose(40, 20)}",
+    }
+
+
 def fingerprint(text):
     found = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(found[i : i + 3]) for i in range(max(len(found) - 2, 1))] if found else []
