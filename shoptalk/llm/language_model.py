@@ -12,8 +12,8 @@ groups and the classes of one group are weighed against each other at each place
 Groups and classes are predicted by one layer of causal self-attention in numpy,
 on top of the counted transitions.  It is trained in rounds: every task
 trains on windows of its own documents, and the tasks' parameters are averaged
-by the number of windows.  Windows are drawn at a fixed rate from all training
-documents, so training grows with the corpus.
+by the number of windows.  The training documents are cut into consecutive
+windows, and each window is trained on in one of the rounds.
 
 Scoring cuts a document's subwords into overlapping windows.  The first
 ``OVERLAP`` places of a window only give context, as the window before has scored
@@ -30,6 +30,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import chain, repeat
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -48,7 +49,7 @@ BATCH = 256
 FREQUENT = 50_000
 #: Weight of the plain class frequencies against the counted transitions.
 PRIOR = 50
-TRAIN_RATE, ROUNDS = 1 / 8, 2
+ROUNDS = 2
 #: Distinct words or pairs that a task counts before it passes them on.
 COUNTED_AT_ONCE = 500_000
 
@@ -340,8 +341,23 @@ class Lexicon:
         return flat[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
 
 
-def train(docs: DataFrame, model: Model, lexicon: Lexicon, rate: float = TRAIN_RATE, rounds: int = ROUNDS) -> Model:
-    """Train the attention layer on windows drawn at ``rate`` from the texts of ``docs``."""
+def _slices(batch: pd.DataFrame, rows: int = 256) -> Iterator[pd.DataFrame]:
+    return (batch.iloc[i : i + rows] for i in range(0, len(batch), rows))
+
+
+def training_windows(ids: np.ndarray, end: int, turn: int, rounds: int) -> np.ndarray:
+    """The windows of one text for one round, filled up with -1.
+
+    Over ``rounds`` successive turns, every subword and the end of the text are a target once.
+    """
+    full = np.concatenate(([end], ids, [end]))
+    n = len(full) - 1
+    at = np.arange(turn % rounds * WINDOW, n, WINDOW * rounds)[:, None] + np.arange(WINDOW + 1)
+    return np.where(at <= n, full[np.minimum(at, n)], -1)
+
+
+def train(docs: DataFrame, model: Model, lexicon: Lexicon, rounds: int = ROUNDS) -> Model:
+    """Train the attention layer on all texts of ``docs``."""
     spark = docs.sparkSession
     shapes = {n: w.shape for n, w in model.weights.items()}
     for number in range(rounds):
@@ -355,26 +371,19 @@ def train(docs: DataFrame, model: Model, lexicon: Lexicon, rate: float = TRAIN_R
             rng = np.random.default_rng([number, TaskContext.get().partitionId()])
             moments = {n: (np.zeros_like(w), np.zeros_like(w)) for n, w in own.weights.items()}
             seen = steps = 0
-            for batch in batches:
-                # Words take about 2.5 subwords; a window starts at a word of its own.
-                parts, ends = [], []
-                for text in batch["text"]:
-                    found = split_words(text)
-                    for at in rng.integers(-1, max(len(found), 1), rng.poisson(rate * (len(found) * 2.5 + 1) / WINDOW)).tolist():
-                        parts.append(found[max(at, 0) : max(at, 0) + WINDOW + 1])
-                        ends.append((at < 0, max(at, 0) + WINDOW >= len(found)))
+            for batch in chain.from_iterable(_slices(b) for b in batches):
+                parts = [split_words(text) for text in batch["text"]]
                 every = list(chain.from_iterable(parts))
                 ids, sizes = known.split(every, known.places(every))
-                words_end = np.cumsum([0, *map(len, parts)])
-                cuts = np.concatenate(([0], np.cumsum(sizes)))[words_end].tolist()
-                drawn = []
-                for (opens, closes), a, b in zip(ends, cuts, cuts[1:], strict=False):
-                    part = np.concatenate(([own.end] * opens, ids[a:b], [own.end] * closes))[: WINDOW + 1]
-                    if len(part) > 1:
-                        drawn.append(np.pad(part.astype(np.int64), (0, WINDOW + 1 - len(part)), constant_values=-1))
+                cuts = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum([*map(len, parts)])[:-1]]
+                # Texts of one window take their turn in different rounds, by what they say.
+                turns = [number + crc32(b" ".join(part)) for part in parts]
+                drawn = np.concatenate(
+                    [training_windows(own_ids, own.end, turn, rounds) for own_ids, turn in zip(np.split(ids, cuts), turns, strict=True)]
+                )
                 rng.shuffle(drawn)
                 for i in range(0, len(drawn), 64):
-                    block = np.array(drawn[i : i + 64])
+                    block = drawn[i : i + 64]
                     real = block[:, 1:] >= 0
                     classes = own.class_of[np.where(block >= 0, block, own.end)]
                     steps += 1
@@ -422,8 +431,7 @@ def score(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, known = shared.value
         for whole in batches:
-            for i in range(0, len(whole), 256):
-                batch = whole.iloc[i : i + 256]
+            for batch in _slices(whole):
                 texts = [split_words(t) for t in batch["text"]]
                 n = np.fromiter(map(len, texts), np.int64, len(texts))
                 found = list(chain.from_iterable(texts))

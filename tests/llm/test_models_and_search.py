@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shoptalk.llm import language_model, search, wrappers
@@ -68,6 +69,13 @@ def test_scores_follow_counts_and_learn(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("size", [0, 1, 30, 31, 32, 33, 200])
+def test_training_meets_every_subword_once(size):
+    ids, end = np.arange(size), 999
+    windows = np.concatenate([language_model.training_windows(ids, end, 5 + i, 2) for i in range(2)])
+    assert sorted(x for x in windows[:, 1:].ravel() if x >= 0) == [*range(size), end]
+
+
 def test_search_equals_scoring_every_document(spark):
     texts = [" ".join(f"t{(i * j) % 97}" for j in range(1, 5 + i % 40)) for i in range(400)] + [None, "", "T1 t1", "t1 t1"]
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
