@@ -4,8 +4,9 @@ Documents are dealt to tasks at random and packed there, longest first.  Each
 piece goes into the open sequence that it fills best.  Where none has room, a
 new sequence opens at the length that costs least for the words it can still
 get.  At the end every sequence shrinks to the shortest permitted length that
-holds its contents.  Each task packs its pieces once for every longest length
-allowed and keeps the cheapest outcome.
+holds its contents.  Each task packs its pieces once for every range of lengths
+that sequences may open at, so that short pieces also get to share long
+sequences, and keeps the cheapest outcome.
 
 Texts longer than the longest length are cut into full pieces and a rest.  Null
 texts and texts without words need no room and get no row.
@@ -14,6 +15,7 @@ texts and texts without words need no room and get no row.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -34,10 +36,10 @@ def best_fit(sizes: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarray,
     """
     lengths = sorted(costs)
     best = None
-    for most in range(1, len(lengths) + 1):
+    for least, most in combinations(range(len(lengths) + 1), 2):
         if len(sizes) and lengths[most - 1] < sizes[0]:
             continue
-        packed = _pack(sizes.tolist(), {n: costs[n] for n in lengths[:most]})
+        packed = _pack(sizes.tolist(), {n: costs[n] for n in lengths[least:most]})
         used = np.bincount(packed[0], packed[1][1], len(packed[2])).astype(np.int64) if len(sizes) else np.zeros(0, np.int64)
         final = np.array(lengths)[np.searchsorted(lengths, used)]
         total = sum(costs[int(n)] for n in final)

@@ -57,6 +57,13 @@ def test_best_fit_wastes_little():
     assert len(packing.best_fit(sizes[:0], packing.LENGTHS)[2]) == 0
 
 
+def test_equal_pieces_share_long_sequences():
+    sizes = np.full(3000, 340)
+    bins, _, lengths = packing.best_fit(sizes, packing.LENGTHS)
+    assert sizes.sum() / lengths.sum() > 0.98
+    assert (np.bincount(bins, sizes) <= lengths).all()
+
+
 def test_counts_follow_random_edits():
     encode = encoding(default_ranks()).encode_ordinary
 
