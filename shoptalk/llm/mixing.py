@@ -5,7 +5,8 @@ one block of equally many words.  Slot ``i`` maps the golden-ratio point
 ``frac(i * 0.618...)`` through the cumulative targets to a source, so that any
 stretch of the mix holds the sources in about their proportions.  A source's
 documents are shuffled, laid end to end and cut into blocks, and its slots take
-the blocks in turn, starting over when they run out.
+the blocks in turn, starting over when they run out.  A source whose target is
+only a few blocks gets some slots all the same, and smaller blocks in them.
 
 Null texts have no words.  Documents without words are never taken.  A null
 source is a source of its own and comes last.
@@ -24,6 +25,10 @@ GOLDEN = 0.6180339887498949
 #: Each source is shuffled into at least this many parts, which tasks sum up separately.
 PARTS = 256
 ROWS_PER_PART = 20_000
+#: Every source gets about this many slots at least; any stretch of the schedule that long meets it.
+LEAST_SLOTS = 4
+#: With fewer slots than this, a source's blocks are sized so that its slots add up to its target.
+MANY_SLOTS = 200
 
 
 def source_targets(
@@ -127,16 +132,26 @@ def mix(
     ).drop("_part", "_mixed")
     laid = stored(_with_targets(laid, targets), "mix-laid")
 
+    widths = targets.where("target > 0").select("source", F.greatest("target", F.lit(float(LEAST_SLOTS * block))).alias("target"))
+    width = widths.agg(F.sum("target")).first()[0]
+    slots = stored(schedule(widths, round(width / block)), "mix-slots")
+    own = F.when(F.col("target") < MANY_SLOTS * block, F.col("target") / F.col("n")).otherwise(F.lit(float(block)))
+    blocks = _with_targets(slots.groupBy("source").agg(F.count("*").alias("n")), targets).select("source", own.alias("block"))
+
+    # Block ``r`` goes from word ``r * block`` to the next block, in whole words; the small amount absorbs rounding errors.
+    tiny = 1e-6
     begin = F.col("offset") + F.col("pass") * F.col("source_size")
-    block_start = F.col("rank") * block
+    block_start = F.floor(F.col("rank") * F.col("block") + tiny)
+    block_end = F.floor((F.col("rank") + 1) * F.col("block") + tiny)
+    first_rank, last_rank = (F.ceil((F.col(c) - tiny) / F.col("block")) - 1 for c in ("first_end", "end"))
     pieces = (
-        laid.where("size > 0")
-        .select("source", "offset", "size", F.explode(F.array(F.lit(0), F.lit(1))).alias("pass"), "source_size")
-        .withColumns({"begin": begin, "end": begin + F.col("size")})
-        .withColumn("rank", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("end") - 1) / block))))
-        .withColumn("words", F.least("end", block_start + block) - F.greatest("begin", block_start))
+        _with_targets(laid.where("size > 0").select("source", "offset", "size", "source_size"), blocks)
+        .withColumn("pass", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumns({"begin": begin, "first_end": begin + 1, "end": begin + F.col("size")})
+        .withColumn("rank", F.explode(F.sequence(first_rank, last_rank)))
+        .withColumn("words", F.least("end", block_end) - F.greatest("begin", block_start))
+        .where("words > 0")
     )
-    slots = schedule(targets, round(total / block))
     taken = (
         pieces.alias("p")
         .join(slots.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.rank") == F.col("s.rank")))

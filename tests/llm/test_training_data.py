@@ -36,6 +36,16 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets_too(spark):
+    data = [(i, "x " * 300, "large") for i in range(300)] + [(1000 + i, "x " * (1 + i), f"small{i:02}") for i in range(40)]
+    rows = mixing.mix(spark.createDataFrame(data, "doc_id long, text string, source string")).collect()
+    for r in rows:
+        if r.source != "large":
+            assert r.taken == pytest.approx(r.target, abs=1)
+    large = [r for r in rows if r.source == "large"]
+    assert sum(r.taken for r in large) == pytest.approx(large[0].target, rel=0.03)
+
+
 def test_packing_places_every_word_once(spark):
     sizes = [0, 1, 5, 5, 5, 8, 16, 17, 40, 3, 3, 2, 16]
     costs = {8: 8, 16: 16}
