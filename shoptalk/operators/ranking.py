@@ -99,13 +99,14 @@ def rank_band(report: DataFrame, first: int, last: int, rank_col: str = "rank")
     return report.where(F.col(rank_col).between(first, last)).orderBy(rank_col)
 
 
-def global_rank(df: DataFrame, order, name: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order, name: str = "rank", kind: str = "int") -> DataFrame:
     """Number every row 1, 2, ... in ``order`` without gathering the rows in one task.
 
     The rows are range-partitioned and sorted, checkpointed so the partition
     boundaries stay fixed, then each row's number is its position within its
     partition plus the row count of the partitions before it.  Only the
     per-partition counts (one row per partition) are combined in one place.
+    ``kind`` is the number's type; take ``long`` for over two billion rows.
     """
     order = _order(order)
     sorted_rows = (
@@ -122,6 +123,6 @@ def global_rank(df: DataFrame, order, name: str = "rank") -> DataFrame:
     position = F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (
         sorted_rows.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_before") + position + 1).cast("int"))
+        .withColumn(name, (F.col("_before") + position + 1).cast(kind))
         .drop("_part", "_seq", "_before")
     )
