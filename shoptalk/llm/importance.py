@@ -59,7 +59,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     distinct = docs.select(line).where(F.col("line").rlike(LETTERS)).groupBy("line").agg(F.count("*").alias("n"))
 
     def buckets(w: Column) -> Column:
-        rest = F.size(w) - 1
+        rest = F.greatest(F.size(w) - 1, F.lit(0))
         return _bucket(F.concat(w, _pairs(F.slice(w, 1, rest), F.slice(w, 2, rest))))
 
     words = F.regexp_extract_all("line", F.lit(LETTERS), F.lit(0))
@@ -79,14 +79,12 @@ def _documents(docs: DataFrame) -> DataFrame:
             *_line_key(x), F.regexp_substr(x, F.lit(LETTERS)).alias("first"), last_word(x).alias("last")
         ),
     )
-    rest = F.size("ends") - 1
-    across = F.when(
-        rest > 0, _bucket(_pairs(F.slice(F.col("ends.last"), 1, rest), F.slice(F.col("ends.first"), 2, rest)))
-    )
+    rest = F.greatest(F.size("ends") - 1, F.lit(0))
+    across = _bucket(_pairs(F.slice(F.col("ends.last"), 1, rest), F.slice(F.col("ends.first"), 2, rest)))
     return docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"), ends.alias("ends")).select(
         *_KEY,
         F.transform("ends", lambda e: F.struct(e["_h1"].alias("_h1"), e["_h2"].alias("_h2"))).alias("lines"),
-        F.coalesce(across, F.array().cast("array<smallint>")).alias("across"),
+        across.alias("across"),
     )
 
 

@@ -10,8 +10,8 @@ suffixes.  Windows in a row that choose the same suffix travel as one *piece* of
 1. Prefixes of ``LEAD`` words split the suffixes into groups that fit in memory.
    A suffix whose prefix no other document has is a leaf right below the root; it
    repeats nothing and is dropped.
-2. The others are sent again with their words.  Under a very common prefix the
-   whole window is the prefix, which spreads its suffixes over many groups.
+2. The others are sent again with their words.  Under a prefix that alone would
+   fill a group, the whole window is the prefix, which spreads its suffixes over many.
 3. Each group sorts its suffixes into a tree.  Those that agree in ``SPAN`` words lie
    below one inner node of at least that depth: they repeat each other, and only those
    of the smallest document stay.  Overlapping repeats add up to maximal ones.
@@ -38,114 +38,134 @@ from shoptalk.llm.common import read
 
 SPAN = 13
 LEAD = 5
-#: Words that a task reads before it sends what it found.
-SLICE = 500_000
+#: Characters of text that a task takes up at a time.
+SLICE = 4_000_000
 #: Sampled suffixes for which one group is planned.
-GROUP = 1_000_000
-#: A prefix is very common if it begins more than one in so many sampled suffixes.
-COMMON = 20_000
+GROUP = 250_000
+#: A prefix is looked at as a common one if a slice has it so many times.
+OFTEN = 3
 
 _FOUND = "_doc long, _tag int, places binary"
 _SENT = "slot long, doc binary, tag binary, at binary, prefix binary, text binary"
 
 
-class _WordHashes(dict):
-    """Hashes of words, kept up to a fixed number."""
+def _numbers(name: str, n: int) -> np.ndarray:
+    """Odd pseudo-random numbers, the same in every process."""
+    return np.array([xxhash.xxh64_intdigest(f"{name}{i}") | 1 for i in range(n)], dtype=np.uint64)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
 
+_BYTES, _PLACES = _numbers("byte", 256), _numbers("place", LEAD)
+_BYTES[list(b" \t\n\r\x0b\x0c")] = 0
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
-_hashes = _WordHashes()
-_FACTORS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(LEAD)], dtype=np.uint64)
 
+class Words:
+    """The words of some documents: runs of characters other than ASCII white space.
 
-def words_of(text: str | None) -> list[bytes]:
-    """Runs of characters other than ASCII white space, which is where bytes are split."""
-    return (text or "").encode().split()
-
+    ``start`` and ``end`` are their places in ``text``, ``doc`` their rows, ``base`` each row's first word.
+    """
 
-def sampled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Where the suffix begins that each window chooses, and the hashes of all runs of ``LEAD`` words."""
-    if len(words) < SPAN:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    n = len(words) - LEAD + 1
-    prefixes = sum(hashes[i : n + i] * _FACTORS[i] for i in range(LEAD))
+    def __init__(self, texts: pd.Series):
+        raw = [(t or "").encode() for t in texts]
+        self.text = b"\n".join([*raw, b""])
+        inside = np.concatenate([[False], _BYTES[np.frombuffer(self.text, np.uint8)] != 0])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        self.start, self.end = edges[::2], edges[1::2]
+        rows = np.cumsum([0, *(len(r) + 1 for r in raw)])
+        self.base = np.searchsorted(self.start, rows)
+        self.doc = np.repeat(np.arange(len(raw)), np.diff(self.base))
+        self.base = self.base[:-1]
+
+    def hashes(self, at_once: int = 200_000) -> np.ndarray:
+        """A hash of each word: its bytes' numbers times powers of one base, added up."""
+        out = []
+        for i in range(0, len(self.start), at_once):
+            start, end = self.start[i : i + at_once], self.end[i : i + at_once]
+            values = _BYTES[np.frombuffer(self.text[start[0] : end[-1]], np.uint8)]
+            start = start - start[0]
+            within = np.arange(len(values)) - np.repeat(start, np.diff(np.append(start, len(values))))
+            powers = np.cumprod(np.full(within.max() + 1, _BASE, np.uint64))
+            out.append(np.add.reduceat(values * powers[within], start))
+        return np.concatenate(out) if out else np.zeros(0, np.uint64)
+
+    def joined(self, first: int, count: int) -> bytes:
+        """``count`` words from ``first`` on, separated by single spaces."""
+        return b" ".join(self.text[self.start[first] : self.end[first + count - 1]].split())
+
+
+def sampled(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes that windows choose: their first words, hashes of their prefixes, and
+    the first and the number of the windows that choose each."""
+    hashes, wide = words.hashes(), SPAN - LEAD + 1
+    windows = len(hashes) - SPAN + 1
+    if windows < 1:
+        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.int64, np.int64))
+    runs = len(hashes) - LEAD + 1
+    prefixes = sum(hashes[i : runs + i] * _PLACES[i] for i in range(LEAD))
     prefixes ^= prefixes >> np.uint64(31)
-    choices = np.lib.stride_tricks.sliding_window_view(prefixes, SPAN - LEAD + 1)
-    return np.arange(len(choices)) + choices.argmin(axis=1), prefixes
-
-
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[list]:
-    """Rows with their words, some hundred thousand words at a time."""
-    rows, size = [], 0
+    # The last four bits of the smallest hash tell where in the window it is.
+    bits = np.uint64(15)
+    smallest = np.full(windows, np.iinfo(np.uint64).max, np.uint64)
+    for i in range(wide):
+        np.minimum(smallest, prefixes[i : windows + i] & ~bits | np.uint64(i), out=smallest)
+    chosen = (smallest & bits).astype(np.int64) + np.arange(windows)
+    whole = np.flatnonzero(words.doc[:windows] == words.doc[SPAN - 1 :])
+    chosen = chosen[whole]
+    new = np.flatnonzero(np.diff(chosen, prepend=-1))
+    return chosen[new], prefixes[chosen[new]], whole[new], np.diff(np.append(new, len(chosen)))
+
+
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for row in batch.to_dict("records"):
-            words = words_of(row["text"])
-            rows.append((row, words))
-            size += len(words)
-            if size > SLICE:
-                yield rows
-                rows, size = [], 0
-    if rows:
-        yield rows
+        if len(batch):
+            part = batch["text"].str.len().fillna(0).cumsum() // SLICE
+            yield from (rows for _, rows in batch.groupby(part.to_numpy()))
 
 
 # Prefixes --------------------------------------------------------------------
 
 
 def _count_prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many suffixes a slice has (``whole``), and its own common prefixes."""
+    """How many suffixes a slice has (``whole``), and the prefixes that it has often."""
     for rows in _slices(batches):
-        found = [np.zeros(0, np.uint64)]
-        for _, words in rows:
-            chosen, prefixes = sampled(words)
-            found.append(prefixes[np.unique(chosen)])
-        prefix, n = np.unique(np.concatenate(found), return_counts=True)
-        total, common = n.sum(), n * COMMON > n.sum()
+        prefix, n = np.unique(sampled(Words(rows["text"]))[1], return_counts=True)
+        often = n >= OFTEN
         yield pd.DataFrame(
             {
-                "whole": [True] + [False] * int(common.sum()),
-                "prefix": np.concatenate([[0], prefix[common].view(np.int64)]),
-                "n": np.concatenate([[total], n[common]]).astype(np.int64),
+                "whole": [True] + [False] * int(often.sum()),
+                "prefix": np.concatenate([[0], prefix[often].view(np.int64)]),
+                "n": np.concatenate([[n.sum()], n[often]]).astype(np.int64),
             }
         )
 
 
 def _plan(docs: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of groups, and the very common prefixes: about ``COMMON`` at most, by their share."""
+    """The number of groups, and the prefixes that would fill a group: at most as many as groups."""
     counts = docs.select("text").mapInPandas(_count_prefixes, "whole boolean, prefix long, n long")
-    counts = counts.groupBy("whole", "prefix").agg(F.sum("n").alias("n")).persist()
-    total = counts.where("whole").agg(F.sum("n")).first()[0] or 0
-    common = counts.where(~F.col("whole") & (F.col("n") * COMMON > total)).select("prefix").collect()
-    counts.unpersist()
-    return total // GROUP + 1, np.array([r.prefix for r in common], np.int64).view(np.uint64)
+    counts = counts.groupBy("whole", "prefix").agg(F.sum("n").alias("n")).where(F.col("whole") | (F.col("n") > GROUP))
+    found = counts.collect()
+    total = sum(r.n for r in found if r.whole)
+    return total // GROUP + 1, np.array([r.prefix for r in found if not r.whole], np.int64).view(np.uint64)
 
 
 def _pack(values: np.ndarray | bytes) -> bytes:
     return zstandard.compress(values if isinstance(values, bytes) else values.tobytes(), 1)
 
 
-def _unpacked(packed: pd.Series, dtype) -> np.ndarray:
+def _unpacked(packed: pd.Series, dtype: str) -> np.ndarray:
     return np.concatenate([np.frombuffer(zstandard.decompress(p), dtype) for p in packed])
 
 
-def _sent(slots: int, doc, tag, at, prefix, text: list[bytes] | None = None) -> Iterator[tuple]:
+def _sent(slots: int, doc, tag, at, prefix, text: list[bytes] | None = None) -> pd.DataFrame:
     """One row for each group that gets some of these entries."""
     slot = (prefix % np.uint64(slots)).astype(np.int64)
     order = np.argsort(slot, kind="stable")
+    rows = []
     for part in np.split(order, np.flatnonzero(np.diff(slot[order])) + 1):
         if len(part):
             lines = b"\n".join([text[i] for i in part]) if text else b""
             columns = (doc.astype(np.int64), tag.astype(np.int32), at.astype(np.int32), prefix)
-            yield (int(slot[part[0]]), *(_pack(c[part]) for c in columns), _pack(lines))
-
-
-def _frame(rows: Iterator[tuple]) -> pd.DataFrame:
+            rows.append((int(slot[part[0]]), *(_pack(c[part]) for c in columns), _pack(lines)))
     return pd.DataFrame(rows, columns=["slot", "doc", "tag", "at", "prefix", "text"])
 
 
@@ -162,17 +182,13 @@ def _by_document(doc: np.ndarray, tag: np.ndarray, at: np.ndarray) -> pd.DataFra
 def _send_prefixes(slots: int, common: np.ndarray) -> Callable:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _slices(batches):
-            places, found, sizes = [], [], []
-            for _, words in rows:
-                chosen, prefixes = sampled(words)
-                at = np.unique(chosen)
-                places.append(at)
-                found.append(prefixes[at])
-                sizes.append(len(at))
-            doc, tag = (np.repeat([row[c] for row, _ in rows], sizes) for c in ("_doc", "_tag"))
-            at, prefix = np.concatenate(places), np.concatenate(found)
+            words = Words(rows["text"])
+            at, prefix, _, _ = sampled(words)
             rare = ~np.isin(prefix, common)
-            yield _frame(_sent(slots, doc[rare], tag[rare], at[rare], prefix[rare]))
+            at, prefix = at[rare], prefix[rare]
+            row = words.doc[at]
+            doc, tag = (rows[c].to_numpy()[row] for c in ("_doc", "_tag"))
+            yield _sent(slots, doc, tag, at - words.base[row], prefix)
 
     return send
 
@@ -192,17 +208,23 @@ def _with_company(entries: pd.DataFrame) -> pd.DataFrame:
 # Pieces and trees ------------------------------------------------------------
 
 
-def _pieces(words: list[bytes], places: np.ndarray, common: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """``(start, windows, hash of the prefix)`` for each piece that may hold a repeat."""
-    chosen, prefixes = sampled(words)
-    suffix, first, windows = np.unique(chosen, return_index=True, return_counts=True)
-    hot, shared = np.isin(prefixes[suffix], common), np.isin(suffix, places)
-    for i in np.flatnonzero(hot | shared):
-        if hot[i]:
-            for start in range(first[i], first[i] + windows[i]):
-                yield start, 1, xxhash.xxh64_intdigest(b" ".join(words[start : start + SPAN]))
-        else:
-            yield int(first[i]), int(windows[i]), int(prefixes[suffix[i]])
+def _pieces(words: Words, found: pd.Series, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words, numbers of windows and prefixes of the pieces that may hold a repeat."""
+    at, prefix, first, windows = sampled(words)
+    shared = np.zeros(len(words.doc), bool)
+    for base, places in zip(words.base, found, strict=True):
+        if places is not None:
+            shared[base + np.frombuffer(b"".join(places), np.int32)] = True
+    hot = np.isin(prefix, common)
+    cold = shared[at] & ~hot
+    one = np.repeat(first[hot], windows[hot])
+    one += np.arange(len(one)) - np.repeat(np.cumsum(windows[hot]) - windows[hot], windows[hot])
+    whole = np.array([xxhash.xxh64_intdigest(words.joined(i, SPAN)) for i in one], np.uint64)
+    return (
+        np.concatenate([first[cold], one]),
+        np.concatenate([windows[cold], np.ones_like(one)]),
+        np.concatenate([prefix[cold], whole]),
+    )
 
 
 def _send_pieces(slots: int, common: np.ndarray) -> Callable:
@@ -210,27 +232,27 @@ def _send_pieces(slots: int, common: np.ndarray) -> Callable:
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _slices(batches):
-            first: dict[bytes, list] = {}
-            later = []
-            for row, words in sorted(rows, key=lambda r: r[0]["_doc"]):
-                places = np.frombuffer(b"".join(row["found"] if row["found"] is not None else []), np.int32)
-                for start, windows, prefix in _pieces(words, places, common):
-                    text = b" ".join(words[start : start + windows + SPAN - 1])
-                    entry = (row["_doc"], row["_tag"], start, prefix)
-                    known = first.setdefault(text, [])
-                    if known and known[0][0] < row["_doc"]:
-                        later += [(row["_doc"], row["_tag"], start + i) for i in range(windows)]
-                    else:
-                        known.append(entry)
-            entries = [(*entry, text) for text, known in first.items() for entry in known]
-            if entries:
-                doc, tag, at, prefix, text = zip(*entries, strict=True)
-                yield _frame(_sent(slots, *map(np.array, (doc, tag, at)), np.array(prefix, np.uint64), list(text)))
-            if later:
-                doc, tag, at = np.array(later, np.int64).T
-                yield _frame(
-                    (-1 - slot, *rest) for slot, *rest in _sent(slots, doc, tag, at, doc.astype(np.uint64))
-                )
+            words = Words(rows["text"])
+            first, windows, prefix = _pieces(words, rows["found"], common)
+            row = words.doc[first]
+            doc, tag = (rows[c].to_numpy()[row] for c in ("_doc", "_tag"))
+            at = first - words.base[row]
+            known: dict[bytes, int] = {}
+            kept, texts, later = [], [], []
+            ids = doc.tolist()
+            for i in np.argsort(doc, kind="stable").tolist():
+                text = words.joined(first[i], windows[i] + SPAN - 1)
+                if known.setdefault(text, ids[i]) < ids[i]:
+                    later.append(i)
+                else:
+                    kept.append(i)
+                    texts.append(text)
+            yield _sent(slots, doc[kept], tag[kept], at[kept], prefix[kept], texts)
+            again = np.repeat(np.array(later, np.int64), windows[later])
+            n = windows[later]
+            place = at[again] + np.arange(len(again)) - np.repeat(np.cumsum(n) - n, n)
+            settled = _sent(slots, doc[again], tag[again], place, doc[again].astype(np.uint64))
+            yield settled.assign(slot=-1 - settled["slot"])
 
     return send
 
@@ -241,7 +263,7 @@ def nodes_at(words: np.ndarray, depth: int) -> np.ndarray:
     Suffixes are ordered by one word, then two, four and so on: each round sorts pairs of
     numbers of the round before.  Suffixes below one node have the same first ``depth`` words.
     """
-    node, known = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
+    node, known = words, 1
     while known < depth:
         step = min(known, depth - known)
         after = np.zeros_like(node)
@@ -260,7 +282,9 @@ def _repeats(entries: pd.DataFrame) -> pd.DataFrame:
     parts = []
     for packed in entries["text"]:
         text = zstandard.decompress(packed).replace(b"\n", b" \n ").split(b" ") + [b"\n"]
-        parts.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in text), np.int64, len(text)))
+        for word in set(text):
+            numbers.setdefault(word, len(numbers))
+        parts.append(np.fromiter(map(numbers.__getitem__, text), np.int64, len(text)))
     words = np.concatenate(parts)
     ends = np.flatnonzero(words == 0)
     begins = np.concatenate([[0], ends[:-1] + 1])
@@ -282,16 +306,15 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Texts without the words that a repeated window covers."""
     for rows in _slices(batches):
         out = []
-        for row, words in rows:
-            cover = np.zeros(len(words) + 1, np.int64)
-            if row["found"] is not None:
-                at = np.frombuffer(b"".join(row["found"]), np.int32)
-                np.add.at(cover, at, 1)
-                np.subtract.at(cover, at + SPAN, 1)
-            gone = np.cumsum(cover[:-1]) > 0
-            kept = [words[i] for i in np.flatnonzero(~gone)] if gone.any() else words
-            out.append((row["_doc"], row["_no_id"], len(words), int(gone.sum()), b" ".join(kept).decode()))
-        yield pd.DataFrame(out, columns=["_doc", "_no_id", "n_words", "n_removed", "text"])
+        for text, found in zip(rows["text"], rows["found"], strict=True):
+            words = kept = (text or "").encode().split()
+            if found is not None:
+                at = np.frombuffer(b"".join(found), np.int32)
+                cover = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + SPAN, minlength=len(words) + 1)
+                kept = [words[i] for i in np.flatnonzero(np.cumsum(cover[:-1]) == 0)]
+            out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+        sizes = pd.DataFrame(out, columns=["n_words", "n_removed", "text"], index=rows.index)
+        yield pd.concat([rows[["_doc", "_no_id"]], sizes], axis=1)
 
 
 def _with_places(rows: DataFrame, found: DataFrame) -> DataFrame:
