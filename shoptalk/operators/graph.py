@@ -9,7 +9,7 @@ their lineage with reliable checkpoints in the session's shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptalk.session import shared_dir
@@ -167,3 +167,34 @@ def tree_roots(parents: DataFrame) -> DataFrame:
             break
         pending = left
     return state.where(F.col("done")).select("node", F.col("anc").alias("root"), "depth")
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``(node, neighbours, core)`` of the graph taken as undirected.
+
+    A node's core number is the largest ``k`` for which it belongs to a group whose members
+    all have ``k`` neighbours inside the group.  It starts as the number of neighbours and falls, round
+    by round, to the largest ``k`` for which ``k`` neighbours still have ``k`` or more,
+    until nothing changes.  Neighbours are counted by their value first, none above
+    the node's own, so a hub reaches a task as a few counts.
+    """
+    shared_dir(edges.sparkSession)
+    links = _settle(undirected(edges))
+    cores = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("neighbours"))
+    cores = _settle(cores.withColumn("core", F.col("neighbours")).withColumn("changed", F.lit(True)))
+    falling = Window.partitionBy("node").orderBy(F.desc("core"))
+    while not cores.where("changed").isEmpty():
+        own = cores.select(F.col("node").alias("src"), F.col("core").alias("own"))
+        others = cores.select(F.col("node").alias("dst"), "core")
+        values = links.join(others, "dst").join(own, "src")
+        counts = values.groupBy(F.col("src").alias("node"), F.least("core", "own").alias("core")).agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        held = counts.select("node", F.least("core", F.sum("n").over(falling)).alias("held"))
+        held = held.groupBy("node").agg(F.max("held").alias("held"))
+        cores = _settle(
+            cores.join(held, "node").select(
+                "node", "neighbours", F.col("held").alias("core"), (F.col("held") < F.col("core")).alias("changed")
+            )
+        )
+    return cores.select("node", "neighbours", F.col("core").cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptalk.functions.rules import RuleBook, first_match
 from shoptalk.operators.dedup import current_copies
-from shoptalk.operators.graph import connected_components, pagerank, tree_roots
+from shoptalk.operators.graph import connected_components, core_numbers, pagerank, tree_roots
 from shoptalk.operators.ranking import global_rank
 from shoptalk.plans.inputs import tweets_and_rules
 from shoptalk.sources.tables import read_tweets
@@ -48,6 +48,11 @@ def account_influence_rank(edges: DataFrame) -> DataFrame:
     return ranked.select(F.col("node").alias("user_id"), "score", "rank")
 
 
+def account_core_numbers(edges: DataFrame) -> DataFrame:
+    """How deep inside the mention graph each account sits: its neighbours and its core number."""
+    return core_numbers(edges.select("src", "dst")).withColumnRenamed("node", "user_id")
+
+
 def _ids_and_links(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ids = raw.select("id").distinct()
     links = (
@@ -133,6 +138,10 @@ def account_influence_rank_job(spark, folder: str) -> DataFrame:
     return account_influence_rank(mention_graph_edges(read_tweets(spark, folder)))
 
 
+def account_core_numbers_job(spark, folder: str) -> DataFrame:
+    return account_core_numbers(mention_graph_edges(read_tweets(spark, folder)))
+
+
 def reply_thread_depth_job(spark, folder: str) -> DataFrame:
     return reply_thread_depth(read_tweets(spark, folder))
 

@@ -1,8 +1,10 @@
 """Graph operators against brute-force answers on small made-up graphs."""
 
+import random
+
 import numpy as np
 
-from shoptalk.operators.graph import connected_components, pagerank, tree_roots
+from shoptalk.operators.graph import connected_components, core_numbers, pagerank, tree_roots
 
 EDGES = [(1, 2), (2, 3), (4, 5), (6, 6), (7, 3), (10, 11), (11, 12), (12, 10), (20, 21)]
 
@@ -92,3 +94,31 @@ def test_influence_rank_on_stored_posts(spark, sf0001):
     assert all(abs(got[v][0] - score[idx[v]]) < 1e-8 for v in nodes)
     order = sorted(nodes, key=lambda v: (-got[v][0], v))
     assert [got[v][1] for v in order] == list(range(1, n + 1))
+
+
+def peeled(edges):
+    """Core numbers by taking away the node with the fewest neighbours, one after another."""
+    near = {}
+    for a, b in edges:
+        if a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    counts, cores, k = {n: len(x) for n, x in near.items()}, {}, 0
+    while near:
+        node = min(near, key=lambda n: len(near[n]))
+        k = max(k, len(near[node]))
+        cores[node] = (counts[node], k)
+        for other in near.pop(node):
+            near[other].discard(node)
+    return cores
+
+
+def test_core_numbers_match_peeling(spark):
+    rng = random.Random(4)
+    hub = [(0, n) for n in range(1, 60)]
+    dense = [(a, b) for a in range(1, 9) for b in range(1, 9)]
+    chain = [(n, n + 1) for n in range(100, 115)]
+    edges = EDGES + hub + dense + chain + [(rng.randrange(60), rng.randrange(60)) for _ in range(150)]
+    got = core_numbers(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+    assert {r["node"]: (r["neighbours"], r["core"]) for r in got} == peeled(edges)
+    assert core_numbers(spark.createDataFrame([], "src bigint, dst bigint")).count() == 0
