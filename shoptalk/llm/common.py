@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptalk.session import scratch_path
 
+SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -26,6 +27,19 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
+#: Stands for a missing id where a column must not hold nulls: pandas would turn its other ids into floating point.
+NO_ID = -(1 << 63)
+
+
+def filled_id(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("long"), F.lit(NO_ID))
+
+
+def id_again(name: str) -> Column:
+    """The id that :func:`filled_id` was given, null included."""
+    return F.nullif(F.col(name), F.lit(NO_ID))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

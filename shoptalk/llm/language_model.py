@@ -37,7 +37,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptalk.llm.common import read, stored
+from shoptalk.llm.common import filled_id, id_again, read, stored
 from shoptalk.llm.tokenizer import default_ranks, encoding
 
 WINDOW, OVERLAP, WIDTH = 32, 8, 16
@@ -454,10 +454,11 @@ def score(docs: DataFrame, ranks: str | None = None) -> DataFrame:
                     }
                 )
 
-    scored = docs.select("doc_id", "text").mapInPandas(
+    scored = docs.select(filled_id("doc_id").alias("doc_id"), "text").mapInPandas(
         run, "doc_id long, n_words long, known long, base double, score double, rare array<struct<word:string,times:long>>"
     )
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    scored = scored.withColumn("doc_id", id_again("doc_id")).withColumn("row", F.monotonically_increasing_id())
+    scored = stored(scored, "scored-texts")
     looked_up = (
         scored.select("row", F.inline("rare"))
         .join(counts, "word", "left")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptalk.llm.common import WORD, read, stored
+from shoptalk.llm.common import SPACE, WORD, filled_id, id_again, read, stored
 
 #: Permitted sequence lengths in words, and what a sequence of each costs.
 LENGTHS: Mapping[int, float] = {512: 512, 1024: 1024, 2048: 2048, 4096: 4096, 8192: 8192}
@@ -85,7 +85,7 @@ def pack(sized: DataFrame, costs: Mapping[int, float] = LENGTHS) -> DataFrame:
     starts = F.sequence(F.lit(0).cast("long"), F.col("size").cast("long") - 1, F.lit(longest).cast("long"))
     pieces = sized.where("size > 0").select("doc_id", "size", F.explode(starts).alias("start"))
     pieces = stored(
-        pieces.select("doc_id", "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).cast("long").alias("size")),
+        pieces.select(filled_id("doc_id").alias("doc_id"), "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).cast("long").alias("size")),
         "pack-pieces",
     )
     tasks = -(-pieces.count() // PIECES_PER_TASK) or 1
@@ -104,7 +104,8 @@ def pack(sized: DataFrame, costs: Mapping[int, float] = LENGTHS) -> DataFrame:
         yield rows
 
     dealt = pieces.repartition(tasks).sortWithinPartitions(F.desc("size"), "doc_id", "start")
-    return dealt.mapInPandas(run, "doc_id long, start long, size long, sequence long, place long, length int")
+    packed = dealt.mapInPandas(run, "doc_id long, start long, size long, sequence long, place long, length int")
+    return packed.withColumn("doc_id", id_again("doc_id"))
 
 
 def pack_documents(docs: DataFrame, costs: Mapping[int, float] = LENGTHS) -> DataFrame:
@@ -113,6 +114,38 @@ def pack_documents(docs: DataFrame, costs: Mapping[int, float] = LENGTHS) -> Dat
     return pack(docs.select("doc_id", size), costs)
 
 
+def packed_sequences(docs: DataFrame, costs: Mapping[int, float] = LENGTHS) -> DataFrame:
+    """The training sequences themselves: one row each, with its documents' texts in order.
+
+    Returns ``sequence``, ``length``, ``n_words`` and ``pieces``: an array of ``doc_id``, ``copy``, ``start``,
+    ``size`` and ``text``.  Every row of ``docs`` gets its own ``copy`` number, so that rows of one
+    document stay apart.  The texts of a row's pieces, joined in order of ``start``, are its text.
+    """
+    longest = max(costs)
+    # A word takes the white space before it along, and the last one also that at the end.
+    words = F.regexp_extract_all("text", F.lit(rf"{SPACE}*{WORD}(?:{SPACE}+\z)?"), F.lit(0))
+    size = F.regexp_count("text", F.lit(WORD))
+    rows = docs.select("doc_id", "text", size.alias("words")).where("words > 0")
+    rows = rows.withColumn("copy", F.monotonically_increasing_id())
+    starts = F.sequence(F.lit(0), F.col("words") - 1, F.lit(longest))
+    cut = F.transform(
+        starts, lambda i: F.struct(i.cast("long").alias("start"), F.array_join(F.slice(words, i + 1, longest), "").alias("text"))
+    )
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), "text"))
+    pieces = rows.select("doc_id", "copy", "words", F.inline(F.when(F.col("words") > longest, cut).otherwise(whole)))
+    pieces = pieces.withColumn("size", F.least(F.col("words") - F.col("start"), F.lit(longest)).cast("long"))
+    pieces = stored(pieces.drop("words").withColumn("piece", F.monotonically_increasing_id()), "text-pieces")
+    placed = pack(pieces.select(F.col("piece").alias("doc_id"), "size"), costs)
+    placed = placed.select(F.col("doc_id").alias("piece"), "sequence", "place", "length")
+    piece = F.struct("place", "doc_id", "copy", "start", "size", "text")
+    return (
+        pieces.join(placed, "piece")
+        .groupBy("sequence", "length")
+        .agg(F.sum("size").alias("n_words"), F.array_sort(F.collect_list(piece)).alias("pieces"))
+        .withColumn("pieces", F.transform("pieces", lambda p: p.dropFields("place")))
+    )
+
+
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in the packed sequences."""
     return pack_documents(read(spark, folder, "documents"))

@@ -95,3 +95,33 @@ def test_search_equals_scoring_every_document(spark):
                 scores.append((-s, i))
         best = sorted(scores)[:7]
         assert [got.get(q, {}).get(n + 1, (0, 0))[1] for n in range(len(best))] == pytest.approx([-s for s, _ in best])
+
+
+@pytest.mark.parametrize(("k", "most"), [(1, 0.6), (10, 1.0)])
+def test_search_skips_blocks_that_cannot_win(k, most):
+    rng = np.random.default_rng(3)
+    terms = [np.unique(rng.zipf(1.3, 40) % 5000) for _ in range(3000)]
+    times = [rng.integers(1, 4, len(t)) for t in terms]
+    lengths = [int(t.sum()) for t in times]
+    index = search.ShardIndex(np.arange(3000), lengths, terms, times, np.mean(lengths))
+    for query in range(0, 3000, 100):
+        wanted = np.append(terms[query], 10**9)
+        weights = 1 / (1 + np.arange(len(wanted)))[::-1]
+        ids, scores = index.search(wanted, weights, k)
+        weight = dict(zip(wanted, weights, strict=True))
+        every = []
+        for own, tf, length in zip(terms, times, lengths, strict=True):
+            norm = search.K1 * (1 - search.B + search.B * length / np.mean(lengths))
+            every.append(sum(weight.get(t, 0) * n * (search.K1 + 1) / (n + norm) for t, n in zip(own, tf, strict=True)))
+        best = np.sort(scores)[::-1][:k]
+        assert best == pytest.approx(sorted(every, reverse=True)[:k])
+        assert [every[i] for i in ids] == pytest.approx(scores)
+    assert index.scored <= most * index.reached
+
+
+def test_search_keeps_large_ids_beside_a_missing_one(spark):
+    large = 9_007_199_254_740_993
+    docs = spark.createDataFrame([(large, "a b c"), (None, "a b"), (-1, "c")], "id long, text string")
+    got = {(r.query_id, r.doc_id) for r in search.search(docs, docs).collect()}
+    assert got == {(large, large), (large, None), (large, -1), (None, large), (None, None), (-1, large), (-1, -1)}
+    assert search.search(docs.limit(0), docs.limit(0)).count() == 0

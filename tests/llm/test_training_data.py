@@ -126,3 +126,20 @@ def test_layouts_give_the_same_turns_and_read_back(spark):
     ).first()
     assert [tuple(t) for t in row.back] == turns
     assert row.loss == odd + "é🙂 end"
+
+
+def test_sequences_hold_every_document(spark):
+    long = " ".join(f"w{i}" for i in range(20_000)) + " \n"
+    texts = [(1, "  a b\tc \n"), (1, "  a b\tc \n"), (2, long), (3, None), (4, ""), (5, " \n "), (None, "x y"), (2**53 + 1, "é\x85 ü")]
+    texts += [(i, "word " * (i % 900)) for i in range(10, 200)]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in texts], "doc_id long, text string, size string")
+    sequences = packing.packed_sequences(docs).collect()
+    rows = {}
+    for s in sequences:
+        assert s.length in packing.LENGTHS
+        assert sum(p["size"] for p in s.pieces) == s.n_words <= s.length
+        for p in s.pieces:
+            rows.setdefault((p.doc_id, p.copy), {})[p.start] = p.text
+    rebuilt = [(i, "".join(t for _, t in sorted(parts.items()))) for (i, _), parts in rows.items()]
+    assert sorted(rebuilt, key=str) == sorted(((i, t) for i, t in texts if t and t.strip()), key=str)
+    assert packing.packed_sequences(docs.limit(0)).count() == 0
