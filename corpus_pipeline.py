@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the mixed documents into sequences."""
-    return packing.pack_documents(docs)
+    """Pack the mixed documents into sequences; each holds its texts in order."""
+    return packing.packed_sequences(docs)
 
 
 STAGES = [
