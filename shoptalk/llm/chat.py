@@ -1,7 +1,8 @@
 """Bring conversations of different layouts into one chat format.
 
 A record's *schema fingerprint* is a hash of the nested field paths that it
-fills, such as ``messages[].role``.  The fingerprint selects a declarative
+fills, such as ``messages[].role``, as the records' schema has them.  Fields that
+no layout mentions don't count.  The fingerprint selects a declarative
 mapping from those fields to turns.  Turns are then written with a template
 that marks each one, and the text under the loss mask is what the assistant
 says.  Strings that a tokenizer could take for control tokens are escaped
@@ -20,6 +21,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shoptalk.llm.common import bind
 
@@ -30,7 +32,7 @@ _CONTROL = r"(\||/?s>|/?INST\]|</?SYS>>)"
 
 @dataclass(frozen=True)
 class Said:
-    """One turn taken from a single field."""
+    """One turn taken from a single field, which may lie in structs (``data.prompt``)."""
 
     role: str
     path: str
@@ -75,12 +77,46 @@ def _hash(paths: Column) -> Column:
     return F.xxhash64(F.array_join(F.array_sort(paths), ","))
 
 
-def schema_fingerprint(record: Column, columns: Sequence[str], layouts: dict[str, Layout] = LAYOUTS) -> Column:
-    """Hash of the paths that ``record`` fills, among those that any layout uses."""
-    known = sorted({p for layout in layouts.values() for paths in _paths(layout) for p in paths})
-    present = [p for p in known if p.split("[]")[0] in columns]
-    filled = F.array(*[F.when(record[p.split("[]")[0]].isNotNull(), F.lit(p)) for p in present])
-    return _hash(F.array_compact(filled.cast("array<string>")))
+def _has(schema: DataType, path: str) -> bool:
+    """Whether a schema has the field at ``path``."""
+    for name in path.split("."):
+        if not isinstance(schema, StructType) or name.removesuffix("[]") not in schema.fieldNames():
+            return False
+        schema = schema[name.removesuffix("[]")].dataType
+        if name.endswith("[]"):
+            if not isinstance(schema, ArrayType):
+                return False
+            schema = schema.elementType
+    return True
+
+
+def _at(record: Column, path: str) -> Column:
+    for name in path.split("."):
+        record = record[name]
+    return record
+
+
+def _fitting(schema: StructType, layouts: dict[str, Layout]) -> list[tuple[Layout, tuple[str, ...]]]:
+    """The layouts that records of a schema can have, with the paths they fill."""
+    return [(x, paths) for x in layouts.values() for paths in _paths(x) if all(_has(schema, p) for p in paths)]
+
+
+def schema_fingerprint(record: Column, schema: StructType, layouts: dict[str, Layout] = LAYOUTS) -> Column:
+    """Hash of the paths that ``record`` fills, among those that any layout uses.
+
+    A field of list elements counts as filled if the list is there.  Where layouts
+    name their fields differently in the same list, it takes an element that has it.
+    """
+    known = sorted({p for layout in layouts.values() for paths in _paths(layout) for p in paths if _has(schema, p)})
+    lists = [layout.path for layout, _ in _fitting(schema, layouts) if isinstance(layout, Each)]
+
+    def filled(path: str) -> Column:
+        where, inside, name = path.partition("[].")
+        if inside and lists.count(where) > 1:
+            return F.exists(_at(record, where), lambda x: _at(x, name).isNotNull())
+        return _at(record, where).isNotNull()
+
+    return _hash(F.array_compact(F.array(*[F.when(filled(p), F.lit(p)) for p in known]).cast("array<string>")))
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -92,28 +128,25 @@ def _turns(record: Column, layout: Layout, paths: Sequence[str]) -> Column:
     if isinstance(layout, Each):
 
         def turn(x: Column) -> Column:
-            role = x[layout.role]
+            role = _at(x, layout.role)
             for name, canonical in layout.roles.items():
-                role = F.when(x[layout.role] == name, canonical).otherwise(role)
-            return _turn(role, x[layout.text])
+                role = F.when(_at(x, layout.role) == name, canonical).otherwise(role)
+            return _turn(role, _at(x, layout.text))
 
-        return F.transform(record[layout.path], turn)
-    return F.array(*[_turn(F.lit(t.role), record[t.path]) for t in layout if t.path in paths])
+        return F.transform(_at(record, layout.path), turn)
+    return F.array(*[_turn(F.lit(t.role), _at(record, t.path)) for t in layout if t.path in paths])
 
 
-def canonical_turns(record: Column, columns: Sequence[str], layouts: dict[str, Layout] = LAYOUTS) -> Column:
+def canonical_turns(record: Column, schema: StructType, layouts: dict[str, Layout] = LAYOUTS) -> Column:
     """``array<struct<role, text>>`` by the mapping that the record's fingerprint selects."""
 
     def chosen(key: Column) -> Column:
         cases = F.when(F.lit(False), F.lit(None).cast("array<struct<role:string,text:string>>"))
-        for layout in layouts.values():
-            for paths in _paths(layout):
-                if all(p.split("[]")[0] in columns for p in paths):
-                    wanted = _hash(F.array(*[F.lit(p) for p in paths]))
-                    cases = cases.when(key == wanted, _turns(record, layout, paths))
+        for layout, paths in _fitting(schema, layouts):
+            cases = cases.when(key == _hash(F.array(*[F.lit(p) for p in paths])), _turns(record, layout, paths))
         return cases
 
-    return bind(schema_fingerprint(record, columns, layouts), chosen)
+    return bind(schema_fingerprint(record, schema, layouts), chosen)
 
 
 def escape(text: Column) -> Column:
@@ -124,11 +157,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, "$1$2$3")
 
 
+def _one_line(role: Column) -> Column:
+    """A role without line feeds; :func:`_role_again` gives it back."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n"))
+
+
+def _role_again(line: Column) -> Column:
+    return F.replace(F.replace(line, F.lit("\\n"), F.lit("\n")), F.lit("\\s"), F.lit("\\"))
+
+
 def format_turns(turns: Column) -> Column:
     """``struct<formatted, loss>``; ``loss`` has the start and length of each assistant text."""
 
     def head(turn: Column) -> Column:
-        return F.concat(F.lit(START), F.translate(escape(turn["role"]), "\n", " "), F.lit("\n"))
+        return F.concat(F.lit(START), escape(_one_line(turn["role"])), F.lit("\n"))
 
     parts = F.transform(
         turns,
@@ -161,7 +203,7 @@ def read_turns(formatted: Column) -> Column:
     def turn(part: Column) -> Column:
         role = F.substring_index(F.substr(part, F.lit(len(START) + 1)), "\n", 1)
         return F.struct(
-            unescape(role).alias("role"),
+            _role_again(unescape(role)).alias("role"),
             unescape(F.substr(part, F.length(role) + len(START) + 2)).alias("text"),
         )
 
@@ -180,7 +222,7 @@ def format_chats(records: DataFrame, layouts: dict[str, Layout] = LAYOUTS) -> Da
     record = F.struct(*[F.col(f"`{c}`") for c in records.columns])
     done = records.select(
         record.alias("_record"),
-        bind(record, lambda r: format_turns(canonical_turns(r, records.columns, layouts))).alias("_out"),
+        bind(record, lambda r: format_turns(canonical_turns(r, records.schema, layouts))).alias("_out"),
     )
     kept = [F.col(f"_record.`{c}`").alias(c) for c in records.columns if c.lower() not in ("formatted", "loss")]
     return done.select(*kept, "_out.formatted", "_out.loss")

@@ -6,7 +6,9 @@ one block of equally many words.  Slot ``i`` maps the golden-ratio point
 stretch of the mix holds the sources in about their proportions.  A source's
 documents are shuffled, laid end to end and cut into blocks, and its slots take
 the blocks in turn, starting over when they run out.  A source whose target is
-only a few blocks gets some slots all the same, and smaller blocks in them.
+only a few blocks gets some slots all the same, and smaller blocks in them.  The slots
+stay with the documents: read in their order, every stretch of the mix has about
+the target shares.
 
 Null texts have no words.  Documents without words are never taken.  A null
 source is a source of its own and comes last.
@@ -104,7 +106,8 @@ def mix(
     """What the mix takes of every document.
 
     Returns ``doc_id, text_hash, source, size, source_size, target, taken,
-    passes``: ``taken`` words in ``passes`` passes over the source.  Blocks hold
+    slots``: ``taken`` words, and the slot at which each pass over the source that
+    takes some of them begins.  Blocks hold
     ``block_words`` words, fewer where sources are small, so that each source
     gets some hundred blocks where the number of documents allows it.
     """
@@ -119,9 +122,10 @@ def mix(
     )
     targets = stored(source_targets(sized, weights, share), "mix-targets")
     rows = sized.count()
+    nowhere = F.array().cast("array<long>")
     total, least = targets.agg(F.sum("target"), F.min(F.when(F.col("target") > 0, F.col("target")))).first()
     if not total:
-        return _with_targets(sized, targets).withColumns({"taken": F.lit(0).cast("long"), "passes": F.lit(0)})
+        return _with_targets(sized, targets).withColumns({"taken": F.lit(0).cast("long"), "slots": nowhere})
     block = int(max(total / (4 * rows), min(block_words, least / 200), 1))
 
     parts = max(PARTS, rows // ROWS_PER_PART)
@@ -156,7 +160,10 @@ def mix(
         pieces.alias("p")
         .join(slots.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")) & (F.col("p.rank") == F.col("s.rank")))
         .groupBy(F.col("p.source").alias("_source"), F.col("p.offset").alias("_offset"))
-        .agg(F.sum("words").alias("taken"), F.count_distinct("pass").cast("int").alias("passes"))
+        .agg(
+            F.sum("words").alias("taken"),
+            F.array_compact(F.array(*[F.min(F.when(F.col("pass") == n, F.col("slot"))) for n in (0, 1)])).alias("slots"),
+        )
     )
     match = F.col("source").eqNullSafe(F.col("_source")) & (F.col("offset") == F.col("_offset")) & (F.col("size") > 0)
     return laid.join(taken, match, "left").select(
@@ -167,7 +174,7 @@ def mix(
         "source_size",
         "target",
         F.coalesce("taken", F.lit(0)).alias("taken"),
-        F.coalesce("passes", F.lit(0)).alias("passes"),
+        F.coalesce("slots", nowhere).alias("slots"),
     )
 
 
@@ -176,27 +183,35 @@ def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
     return rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, slot: str | None = None
+) -> DataFrame:
     """``docs`` as the mix takes them: one row for each pass that takes words of a document.
 
-    Columns are unchanged.  The document at which a source's share ends is kept whole.
+    Columns are unchanged; ``slot`` names one to add, whose order is that of the mix.
+    The document at which a source's share ends is kept whole.
     """
-    plan = mix(docs, weights, share).groupBy("doc_id", "text_hash").agg(F.sum("passes").cast("int").alias("_passes"))
-    plan = plan.where("_passes > 0").select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "_passes")
+    plan = mix(docs, weights, share).select(
+        F.col("doc_id").alias("_doc"),
+        F.col("text_hash").alias("_hash"),
+        F.col("source").alias("_from"),
+        F.explode("slots").alias("_slot"),
+    )
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
         F.col("doc_id").alias("_id"),
         F.xxhash64("text").alias("_text_hash"),
+        F.col("source").alias("_source"),
     )
-    joined = rows.join(plan, F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_text_hash") == F.col("_hash")))
-    # Identical rows share one plan, which the first of them carries out.
-    first = F.row_number().over(Window.partitionBy("_id", "_text_hash").orderBy(F.lit(0))) == 1
-    return (
-        joined.withColumn("_first", first)
-        .where("_first")
-        .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_passes"))))
-        .select("_row.*")
+    # One of several identical rows stands for all of them.
+    first = F.row_number().over(Window.partitionBy("_id", "_text_hash", "_source").orderBy(F.lit(0))) == 1
+    same = (
+        F.col("_id").eqNullSafe(F.col("_doc"))
+        & (F.col("_text_hash") == F.col("_hash"))
+        & F.col("_source").eqNullSafe(F.col("_from"))
     )
+    taken = rows.withColumn("_first", first).where("_first").join(plan, same)
+    return taken.select("_row.*", *([F.col("_slot").alias(slot)] if slot else []))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

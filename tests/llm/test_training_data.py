@@ -32,10 +32,23 @@ def test_mix_meets_targets(spark):
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.03)
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs).collect()))
     mixed = mixing.mixed_documents(docs)
-    assert mixed.columns == docs.columns and mixed.count() == sum(r.passes for r in rows)
+    assert mixed.columns == docs.columns and mixed.count() == sum(len(r.slots) for r in rows)
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_every_stretch_of_the_mix_has_the_target_shares(spark):
+    data = [(i, f"{i} " * 50, "aab"[i % 3] if i % 10 else "c") for i in range(3000)]
+    docs = spark.createDataFrame([*data, (1, data[1][1], "other")], "doc_id long, text string, source string")
+    targets = {r.source: r.target for r in mixing.source_targets(docs.selectExpr("source", "50L AS size")).collect()}
+    order = [r.source for r in mixing.mixed_documents(docs, slot="slot").orderBy("slot").collect()]
+    assert "other" in order
+    stretch = len(order) // 10
+    for start in range(0, len(order) - stretch, stretch):
+        for source in "abc":
+            found = order[start : start + stretch].count(source) / stretch
+            assert found == pytest.approx(targets[source] / sum(targets.values()), abs=0.05)
+
+
 def test_small_sources_meet_their_targets_too(spark):
     data = [(i, "x " * 300, "large") for i in range(300)] + [(1000 + i, "x " * (1 + i), f"small{i:02}") for i in range(40)]
     rows = mixing.mix(spark.createDataFrame(data, "doc_id long, text string, source string")).collect()
@@ -119,7 +132,7 @@ def test_layouts_give_the_same_turns_and_read_back(spark):
     out = chat.format_chats(made)
     got = {r.id: r.formatted for r in out.collect()}
     assert got[1] == got[2] == got[3] and got[4] is None
-    turns = [("user", odd), ("assistant", odd), ("assistant", ""), ("user", "x"), ("assistant", "é🙂 end")]
+    turns = [("user", odd), ("tool\n\\n\\s<|im_end|>\n", "x"), ("assistant", odd), ("assistant", ""), ("user", "x"), ("assistant", "é🙂 end")]
     df = spark.createDataFrame([(1, turns)], "id int, turns array<struct<role:string,text:string>>")
     row = df.select(chat.format_turns(F.col("turns")).alias("f")).select(
         chat.read_turns(F.col("f.formatted")).alias("back"), chat.loss_text(F.col("f.formatted"), F.col("f.loss")).alias("loss")
@@ -143,3 +156,17 @@ def test_sequences_hold_every_document(spark):
     rebuilt = [(i, "".join(t for _, t in sorted(parts.items()))) for (i, _), parts in rows.items()]
     assert sorted(rebuilt, key=str) == sorted(((i, t) for i, t in texts if t and t.strip()), key=str)
     assert packing.packed_sequences(docs.limit(0)).count() == 0
+
+
+def test_nested_names_select_the_mapping(spark):
+    layouts = chat.LAYOUTS | {"spoken": chat.Each("messages", "speaker", "utterance"), "data": (chat.Said("user", "data.question"),)}
+    # Made-up chats.
+    unknown = spark.sql("SELECT array(named_struct('speaker', 'user', 'utterance', 'hi')) AS messages")
+    assert chat.format_chats(unknown).first().formatted is None
+    wanted = chat.START + "user\nhi" + chat.END
+    assert chat.format_chats(unknown, layouts).first().formatted == wanted
+    nested = spark.sql("SELECT named_struct('question', 'hi') AS data, 1 AS messages")
+    assert chat.format_chats(nested, layouts).first().formatted == wanted
+    names = "speaker string, utterance string, role string, content string"
+    both = spark.createDataFrame([([("user", "hi", None, None)],), ([(None, None, "user", "hi")],)], f"messages array<struct<{names.replace(' string', ':string')}>>")
+    assert [r.formatted for r in chat.format_chats(both, layouts).collect()] == [wanted] * 2
