@@ -103,7 +103,8 @@ def annotator_agreement(annotations: DataFrame) -> DataFrame:
     return out.withColumn("rate", (F.col("agreed") / F.col("items")).cast("double"))
 
 
-def _annotated_current(raw: DataFrame, annotations: DataFrame, field: str) -> DataFrame:
+def annotated_posts(raw: DataFrame, annotations: DataFrame, field: str) -> DataFrame:
+    """``(tweet_id, <field>, text)`` of current posts with text whose annotators agree on ``field``."""
     consensus = annotation_consensus(annotations).where(F.col(field).isNotNull())
     # Only annotated posts are deduplicated: the rest never cross the shuffle.
     annotated = raw.join(consensus.select(F.col("tweet_id").alias("id")), "id", "left_semi")
@@ -120,7 +121,7 @@ def offer_rule_vs_annotation(
 ) -> DataFrame:
     """Confusion counts, precision and recall of the offer keyword rule against
     the annotators' promotional flag, per retailer."""
-    posts = _annotated_current(raw, annotations, "is_promotional").select(
+    posts = annotated_posts(raw, annotations, "is_promotional").select(
         "is_promotional",
         first_match(F.col("text"), book.retailer).alias("ecomsite"),
         contains_any(F.col("text"), [kw for kw, _ in book.offer]).alias("rule"),
@@ -148,7 +149,7 @@ def category_rule_vs_annotation(
     raw: DataFrame, annotations: DataFrame, book: RuleBook = RuleBook(), other: str = "OTHER"
 ) -> DataFrame:
     """Confusion table between the category keyword rule and the consensus category."""
-    posts = _annotated_current(raw, annotations, "category").select(
+    posts = annotated_posts(raw, annotations, "category").select(
         "tweet_id",
         F.coalesce(first_match(F.col("text"), book.category), F.lit(other)).alias("rule_category"),
         F.col("category").alias("consensus_category"),

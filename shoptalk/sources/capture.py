@@ -83,21 +83,30 @@ def _single_document(text: Column) -> Column:
     """The parsed line if it is one whole JSON document, else null.
 
     The parser stops at the end of the first document and ignores what follows.
-    As the only value inside an object inside a list, a line with anything after
-    its first document no longer parses.  The one way around that is to close
-    both and open new ones, so lines that do are parsed again with other brackets.
+    As the only element of a list, a line with anything after its first document
+    is either no JSON or has more elements.  The one way around that is to close
+    the list, so lines that do are parsed again inside an object as well.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"line":'), text, F.lit("}]")))
-    whole = F.try_parse_json(F.concat(F.lit('{"line":['), text, F.lit("]}"))).isNotNull()
-    return F.when(~text.rlike(r"\}\s*\]") | whole, F.try_variant_get(wrapped, "$[0].line", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('[{"line":'), text, F.lit("}]"))).isNotNull()
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & (~text.rlike(r"\}\s*\]") | inside)
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def _documents(lines: DataFrame, text: Column) -> DataFrame:
+    """The lines with ``_v``, the document in ``text``.
+
+    An object may repeat a key, whose last value counts.  Spark has this as a
+    setting of the session.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return lines.withColumn("_v", _single_document(text))
 
 
 def parse_capture_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse every capture line; one output row per input line."""
     stripped = clean_line(F.col("line"))
-    staged = lines.select(*LINE_COLUMNS, stripped.alias("_s")).withColumn(
-        "_v", _single_document(F.col("_s"))
-    )
+    staged = _documents(lines.select(*LINE_COLUMNS, stripped.alias("_s")), F.col("_s"))
     v = F.col("_v")
     is_object = _type(v).startswith("OBJECT")
     is_json = v.isNotNull()
@@ -140,6 +149,7 @@ def parse_capture_lines(lines: DataFrame) -> DataFrame:
         post_field(_counter(v, "$.user.followers_count")).alias("followers_count"),
         post_field(_string(v, "$.user.created_at")).alias("user_created_at"),
         post_field(_hashtags(v)).alias("hashtags"),
+        post_field(_integer(v, "$.retweeted_status.id")).alias("reposted_id"),
     )
 
 
@@ -151,7 +161,7 @@ def post_records(lines: DataFrame) -> DataFrame:
     """
     text = lines.select(clean_line(F.col("line")).alias("_s")).where("_s != ''")
     v = F.col("_v")
-    return text.select(_single_document(F.col("_s")).alias("_v")).select(
+    return _documents(text, F.col("_s")).select(
         _integer(v, "$.id").alias("id"),
         _string(v, "$.created_at").alias("created_at"),
         _string(v, "$.text").alias("text"),
@@ -178,7 +188,7 @@ def delete_notices(parsed: DataFrame) -> DataFrame:
 
 def limit_notices(lines: DataFrame) -> DataFrame:
     """Rate-limit notices among capture lines, with ``track``: posts withheld since the collector connected."""
-    parsed = lines.select(*LINE_COLUMNS, _single_document(clean_line(F.col("line"))).alias("_v"))
+    parsed = _documents(lines, clean_line(F.col("line")))
     return parsed.select(*LINE_COLUMNS, _integer(F.col("_v"), "$.limit.track").alias("track")).where("track >= 0")
 
 
