@@ -235,24 +235,37 @@ def top_authors_by_retailer_job(spark, folder: str) -> DataFrame:
     return top_authors_by_retailer(tweets, book)
 
 
-def profile_history_job(spark, folder: str, out: str | None = None) -> DataFrame:
-    """Bring the history table stored at ``out`` up to the folder's posts and return it.
+def refresh_profile_history(tweets: DataFrame, base: str) -> DataFrame:
+    """Bring the history stored at ``base`` up to ``tweets`` and return it.
 
-    The first run builds the history.  Later runs read only posts captured after
-    the last run's newest one: they close open versions and append new ones.
+    The distinct observations of each profile are kept beside the history.  Rows may
+    arrive late or at a time already read: the accounts that have new observations are
+    worked out again from all of theirs, and the others' versions stay as they are.
     """
-    base = out or scratch_path(spark, "profile_history")
-    tweets = read_tweets(spark, folder)
-    before = latest_version(spark, base)
-    if before:
-        until = spark.read.parquet(os.path.join(before, "until")).first()["captured_at"]
-        later = tweets.where(F.col("captured_at") > F.lit(until)) if until else tweets
-        history = extend_profile_history(spark.read.parquet(os.path.join(before, "history")), later)
+    spark = tweets.sparkSession
+    before, after = latest_version(spark, base), new_version(spark, base)
+    profile = F.struct("user.id", "user.screen_name", "user.verified").alias("user")
+    seen = tweets.where("user.id IS NOT NULL").select("captured_at", profile).distinct()
+    path = os.path.join(after, "observed")
+    if not before:
+        seen.write.parquet(path)
+        history = profile_history(spark.read.parquet(path))
     else:
-        until, later, history = None, tweets, profile_history(tweets)
-    after = new_version(spark, base)
+        known = spark.read.parquet(os.path.join(before, "observed"))
+        new = os.path.join(after, "new")
+        seen.subtract(known).write.parquet(new)
+        fresh = spark.read.parquet(new)
+        known.unionByName(fresh).write.parquet(path)
+        changed = fresh.select(F.col("user.id").alias("user_id")).distinct()
+        observed = spark.read.parquet(path).withColumn("user_id", F.col("user.id"))
+        old = spark.read.parquet(os.path.join(before, "history"))
+        history = old.join(changed, "user_id", "left_anti").unionByName(
+            profile_history(observed.join(changed, "user_id", "left_semi"))
+        )
     history.select(*HISTORY_COLUMNS).write.parquet(os.path.join(after, "history"))
-    newest = F.coalesce(F.max("captured_at"), F.lit(until).cast("timestamp"))
-    later.agg(newest.alias("captured_at")).write.parquet(os.path.join(after, "until"))
     finish_version(spark, after)
     return spark.read.parquet(os.path.join(after, "history"))
+
+
+def profile_history_job(spark, folder: str, out: str | None = None) -> DataFrame:
+    return refresh_profile_history(read_tweets(spark, folder), out or scratch_path(spark, "profile_history"))

@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shoptalk.plans.accounts import profile_history
+from shoptalk.plans.accounts import profile_history, refresh_profile_history
 from shoptalk.sources.tables import read_tweets
 
 
@@ -78,3 +78,19 @@ def test_later_load_extends_history(spark, sf0001):
     )
     whole = sorted((tuple(r) for r in profile_history(tweets).collect()), key=repr)
     assert extended == whole
+
+
+def test_late_rows_enter_the_history(spark, scratch):
+    t0 = dt.datetime(2020, 4, 1, 9, 0)
+    rows = [(u, t0 + dt.timedelta(minutes=m), n, v) for u, m, n, v in [(1, 0, "a", True), (1, 90, "a", True), (2, 5, None, None), (2, 9, "z", None)]]
+    # The first arrives late, the second at a time already read, the third in order.
+    late = [(1, t0 + dt.timedelta(minutes=30), "b", True), (1, t0 + dt.timedelta(minutes=90), "c", None), (3, t0 + dt.timedelta(days=1), "n", False)]
+
+    def posts(given):
+        df = spark.createDataFrame(given, "uid bigint, captured_at timestamp, sn string, ver boolean")
+        return df.selectExpr("named_struct('id', uid, 'screen_name', sn, 'verified', ver) AS user", "captured_at")
+
+    base = f"{scratch}/history"
+    for given, all_rows in ((rows, rows), (late, rows + late), (rows + late, rows + late)):
+        got = sorted((tuple(r) for r in refresh_profile_history(posts(given), base).collect()), key=repr)
+        assert got == brute(all_rows)
