@@ -80,7 +80,7 @@ def clean_line(line: Column) -> Column:
 
 
 def _single_document(text: Column) -> Column:
-    """The parsed line if it is one whole JSON document, else null.
+    """A list with the parsed line if it is one whole JSON document, else with null.
 
     The parser stops at the end of the first document and ignores what follows.
     As the only element of a list, a line with anything after its first document
@@ -89,18 +89,22 @@ def _single_document(text: Column) -> Column:
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     inside = F.try_parse_json(F.concat(F.lit('[{"line":'), text, F.lit("}]"))).isNotNull()
-    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & (~text.rlike(r"\}\s*\]") | inside)
-    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+    def alone(found: Column) -> Column:
+        return F.try_variant_get(found, "$[1]", "variant").isNull() & (~text.rlike(r"\}\s*\]") | inside)
+
+    return F.transform(F.array(listed), lambda found: F.when(alone(found), F.try_variant_get(found, "$[0]", "variant")))
 
 
 def _documents(lines: DataFrame, text: Column) -> DataFrame:
     """The lines with ``_v``, the document in ``text``.
 
     An object may repeat a key, whose last value counts.  Spark has this as a
-    setting of the session.
+    setting of the session.  The document is the one row of an exploded list: as a plain
+    column, a filter on any of its fields would parse the line again for every mention of the field.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return lines.withColumn("_v", _single_document(text))
+    return lines.select("*", F.explode_outer(_single_document(text)).alias("_v"))
 
 
 def parse_capture_lines(lines: DataFrame) -> DataFrame:
@@ -108,8 +112,9 @@ def parse_capture_lines(lines: DataFrame) -> DataFrame:
     stripped = clean_line(F.col("line"))
     staged = _documents(lines.select(*LINE_COLUMNS, stripped.alias("_s")), F.col("_s"))
     v = F.col("_v")
-    is_object = _type(v).startswith("OBJECT")
     is_json = v.isNotNull()
+    # The type of a whole document would be put together from all its fields.
+    is_object = is_json & F.col("_s").startswith("{")
     notice = is_object & (_node(v, "$.delete").isNotNull() | _node(v, "$.limit").isNotNull())
     post_id = _integer(v, "$.id")
     kind = (
@@ -123,19 +128,24 @@ def parse_capture_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("_s") == "", "blank")
         .when(~is_json, "not_json")
-        .when(kind == "quarantine", "no_integer_id")
+        .when(F.col("kind") == "quarantine", "no_integer_id")
     )
+    staged = staged.withColumn("kind", kind).select(*LINE_COLUMNS, "kind", reason.alias("reason"), "_v")
+    # Read inside a list, as code generated for so many fields at once is too long to be compiled.
+    fields = F.transform(F.array(F.struct("kind", "_v")), lambda d: _line_fields(d["kind"], d["_v"]))
+    return staged.select(*LINE_COLUMNS, "kind", "reason", F.inline_outer(fields))
+
+
+def _line_fields(kind: Column, v: Column) -> Column:
+    """The fields of a post or delete notice; those of other lines are null."""
     is_post = kind == "post"
     is_delete = kind == "delete"
 
     def post_field(col: Column) -> Column:
         return F.when(is_post, col)
 
-    return staged.select(
-        *LINE_COLUMNS,
-        kind.alias("kind"),
-        reason.alias("reason"),
-        F.when(is_post, post_id).when(is_delete, _integer(v, "$.delete.status.id")).alias("tweet_id"),
+    return F.struct(
+        F.when(is_post, _integer(v, "$.id")).when(is_delete, _integer(v, "$.delete.status.id")).alias("tweet_id"),
         post_field(_string(v, "$.created_at")).alias("created_at"),
         post_field(_string(v, "$.text")).alias("text"),
         post_field(_string(v, "$.lang")).alias("lang"),

@@ -69,3 +69,13 @@ def test_absent_hashtags_are_null(spark):
 def test_delete_notice_fields(spark):
     r = parsed(spark)[5]
     assert (r["tweet_id"], r["user_id"]) == (5, 9)
+
+
+def test_filters_on_parsed_lines_do_not_parse_them_again(spark):
+    schema = "line_id bigint, source_file string, line_no bigint, received_at timestamp, line string"
+    lines = spark.createDataFrame([(i, "f", i, None, line) for i, line in LINES], schema)
+    every = capture.parse_capture_lines(lines)
+    for rows in (capture.delete_notices(every), capture.capture_posts(every), capture.limit_notices(lines)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        # Once as a list, and once more for lines that close the list.
+        assert plan.count("parseJson(") == 2
