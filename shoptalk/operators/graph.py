@@ -2,9 +2,9 @@
 
 Every round is a join of an edge table with a per-node table followed by an
 aggregation, so the work spreads over the cluster by node id; a node with
-many edges is combined map-side by the aggregation.  Node tables are cut from
-their lineage with reliable checkpoints in the session's shared folder
-(``spark.checkpoint.dir``), so a lost executor costs one round, not the job.
+many edges is combined map-side by the aggregation.  Node tables are written to
+the session's shared folder (``spark.checkpoint.dir``) and read back, so a lost
+executor costs one round, not the job.
 """
 
 from __future__ import annotations
@@ -12,12 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptalk.session import shared_dir
+from shoptalk.session import scratch_path
 
 
 def _settle(df: DataFrame) -> DataFrame:
-    """Materialise a round's node table and cut its lineage."""
-    return df.checkpoint(eager=True)
+    """Write a round's node table and read it back, which cuts its lineage.
+
+    The planner then sees the table's real size.  A checkpoint keeps the estimate of
+    the plan behind it, and joins multiply estimates, so it would get twice as
+    many digits every round.
+    """
+    path = scratch_path(df.sparkSession, "graph-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -40,7 +47,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label is one row on one side of the join, and adaptive execution can split
     the other side.
     """
-    shared_dir(edges.sparkSession)
     links = _settle(undirected(edges))
     labels = _settle(
         links.groupBy(F.col("src").alias("node")).agg(F.least("node", F.min("dst")).alias("label"))
@@ -79,7 +85,6 @@ def pagerank(
     its score evenly over all nodes.  Rounds stop when the total absolute
     change of the scores falls below ``tolerance``.
     """
-    shared_dir(edges.sparkSession)
     spark = edges.sparkSession
     weighted = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_weight = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -137,7 +142,6 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     about ``log2(d)`` rounds.  Nodes on a cycle never reach a root and are
     left out.
     """
-    shared_dir(parents.sparkSession)
     state = _settle(
         parents.select(
             "node",
@@ -178,7 +182,6 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     until nothing changes.  Neighbours are counted by their value first, none above
     the node's own, so a hub reaches a task as a few counts.
     """
-    shared_dir(edges.sparkSession)
     links = _settle(undirected(edges))
     cores = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("neighbours"))
     cores = _settle(cores.withColumn("core", F.col("neighbours")).withColumn("changed", F.lit(True)))

@@ -1,6 +1,7 @@
 """Graph operators against brute-force answers on small made-up graphs."""
 
 import random
+import re
 
 import numpy as np
 
@@ -122,3 +123,14 @@ def test_core_numbers_match_peeling(spark):
     got = core_numbers(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
     assert {r["node"]: (r["neighbours"], r["core"]) for r in got} == peeled(edges)
     assert core_numbers(spark.createDataFrame([], "src bigint, dst bigint")).count() == 0
+
+
+def test_size_estimates_stay_real_over_many_rounds(spark, capsys):
+    # On a path, core numbers fall by one node from each end a round.
+    path = spark.createDataFrame([(i, i + 1) for i in range(15)], "src long, dst long")
+    cores = core_numbers(path)
+    cores.explain("cost")
+    sizes = re.findall(r"sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)
+    assert sizes
+    assert set(sizes) <= {"B", "KiB"}
+    assert {r.core for r in cores.collect()} == {1}
