@@ -9,13 +9,16 @@ language and slot, however many posts it is trained on.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoptalk.operators.dedup import current_copies
 from shoptalk.session import scratch_path
@@ -24,6 +27,20 @@ from shoptalk.sources.tables import read_tweets
 UNDETERMINED = "und"
 HOLDOUT_MODULUS = 5
 SLOTS = 1 << 16
+TEXTS_AT_ONCE = 500
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def letter_runs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """All runs of 1 to 4 characters, of a few texts at a time as they are many.
+
+    Spark's own list functions take about ten times as long for so many short strings.
+    """
+    for texts in batches:
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            yield texts.iloc[start : start + TEXTS_AT_ONCE].map(
+                lambda t: [t[i : i + n] for n in range(1, 5) for i in range(len(t) - n + 1)], na_action="ignore"
+            )
 
 
 def with_letter_runs(posts: DataFrame) -> DataFrame:
@@ -34,13 +51,7 @@ def with_letter_runs(posts: DataFrame) -> DataFrame:
     """
     # White space goes in between, as the optimizer drops the first of two case changes in a row.
     folded = F.lower(F.regexp_replace(F.upper("text"), r"(?U)[\s\p{Cf}]+", ""))
-    runs = F.expr(
-        "flatten(transform(sequence(1, length(folded)), i -> transform(sequence(1, least(4, length(folded) - i + 1)),"
-        " n -> substr(folded, i, n))))"
-    )
-    return posts.withColumn("folded", folded).withColumn(
-        "runs", F.when(F.col("folded") == "", F.array().cast("array<string>")).otherwise(runs)
-    )
+    return posts.withColumn("runs", letter_runs(folded))
 
 
 def language_posts(raw: DataFrame) -> DataFrame:
@@ -73,7 +84,10 @@ def learned_language_detector(spark: SparkSession, raw: DataFrame, folder: str)
     Posts with an id divisible by 5 are held out of training.  The model and its
     scores are stored in ``folder``.
     """
-    posts = language_posts(raw)
+    # Training, testing and detection all read the posts, so they are picked once.
+    path = scratch_path(spark, "language_posts")
+    language_posts(raw).write.parquet(path)
+    posts = spark.read.parquet(path)
     known = posts.where("lang IS NOT NULL")
     held_out = F.col("tweet_id") % HOLDOUT_MODULUS == 0
     if known.where(~held_out).isEmpty():

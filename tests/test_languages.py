@@ -40,3 +40,12 @@ def test_nothing_to_learn_from(spark, sf0001, scratch):
     found, scores = languages.learned_language_detector(spark, read_tweets(spark, sf0001).limit(0), scratch)
     assert found.count() == 0
     assert scores == {}
+
+
+def test_posts_are_picked_once(spark, sf0001, scratch, capsys):
+    found, _ = languages.learned_language_detector(spark, read_tweets(spark, sf0001), scratch)
+    found.explain()
+    plan = capsys.readouterr().out
+    # Picking current copies needs a window; detection reads the picked posts.
+    assert "letter_runs" in plan
+    assert "Window" not in plan
