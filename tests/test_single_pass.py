@@ -5,7 +5,7 @@ import os
 
 from shoptalk import schema as S
 from shoptalk.functions.rules import RuleBook
-from shoptalk.plans.ingest import refresh_daily_mentions, start_daily_mentions
+from shoptalk.plans.ingest import refresh_daily_mentions, start_daily_mentions, table_copies, upsert
 
 NOON = dt.datetime(2020, 4, 1, 12, 0)
 CREATED = "Wed Apr 01 11:00:00 +0000 2020"
@@ -40,6 +40,12 @@ def captured_lines(spark):
     )
 
 
+def test_merge_reads_lines_once(spark):
+    lines, read = counted(captured_lines(spark))
+    merged, applied = upsert(table_copies(stored_posts(spark)), spark.createDataFrame([], "line_id bigint"), lines)
+    assert (merged.count(), applied.count()) == (6, 4)
+    assert read.value == 4
+
 
 def test_refresh_reads_lines_once(spark, scratch):
     lines, read = counted(captured_lines(spark))
