@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shoptalk.functions.text import utc_date
 from shoptalk.operators.sequence import with_previous
-from shoptalk.sources.capture import limit_notices, parse_capture_lines
+from shoptalk.session import stored_once
+from shoptalk.sources.capture import kinds_and_tracks
 from shoptalk.sources.tables import read_capture_lines
 
 
@@ -49,14 +50,17 @@ def posts_withheld_by_rate_limit(lines: DataFrame) -> DataFrame:
     A notice gives the posts withheld since the collector last connected, so each
     adds what it has over the one before.  A smaller number than before means a
     new connection and counts whole.
+
+    Lines are parsed once; what is kept of them is stored without their text.
     """
     day = utc_date(F.col("received_at")).alias("day")
-    notices = limit_notices(lines).select(
+    parsed = stored_once(kinds_and_tracks(lines).where("kind = 'post' OR track >= 0"), "line_kinds")
+    notices = parsed.where("track >= 0").select(
         _collector(), day, "received_at", "line_id", "track", F.floor(F.unix_seconds("received_at") / 3600).alias("hour")
     )
     notices = with_previous(notices, "collector", "hour", ["received_at", "line_id"], "track", "before")
     added = F.when(F.col("track") >= F.col("before"), F.col("track") - F.col("before")).otherwise(F.col("track"))
-    posts = parse_capture_lines(lines).where("kind = 'post'").select(_collector(), day)
+    posts = parsed.where("kind = 'post'").select(_collector(), day)
     both = notices.select("collector", "day", added.alias("withheld"), F.lit(0).alias("post")).unionByName(
         posts.select("collector", "day", F.lit(0).cast("long").alias("withheld"), F.lit(1).alias("post"))
     )

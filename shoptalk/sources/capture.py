@@ -107,30 +107,33 @@ def _documents(lines: DataFrame, text: Column) -> DataFrame:
     return lines.select("*", F.explode_outer(_single_document(text)).alias("_v"))
 
 
-def parse_capture_lines(lines: DataFrame) -> DataFrame:
-    """Classify and parse every capture line; one output row per input line."""
-    stripped = clean_line(F.col("line"))
-    staged = _documents(lines.select(*LINE_COLUMNS, stripped.alias("_s")), F.col("_s"))
-    v = F.col("_v")
+def _kind(text: Column, v: Column) -> Column:
+    """The kind of a line from its clean text and parsed document."""
     is_json = v.isNotNull()
     # The type of a whole document would be put together from all its fields.
-    is_object = is_json & F.col("_s").startswith("{")
+    is_object = is_json & text.startswith("{")
     notice = is_object & (_node(v, "$.delete").isNotNull() | _node(v, "$.limit").isNotNull())
     post_id = _integer(v, "$.id")
-    kind = (
-        F.when(F.col("_s") == "", "quarantine")
+    return (
+        F.when(text == "", "quarantine")
         .when(~is_json, "quarantine")
         .when(notice & _node(v, "$.delete").isNotNull(), "delete")
         .when(notice, "limit")
         .when(is_object & post_id.isNotNull(), "post")
         .otherwise("quarantine")
     )
+
+
+def parse_capture_lines(lines: DataFrame) -> DataFrame:
+    """Classify and parse every capture line; one output row per input line."""
+    stripped = clean_line(F.col("line"))
+    staged = _documents(lines.select(*LINE_COLUMNS, stripped.alias("_s")), F.col("_s"))
     reason = (
         F.when(F.col("_s") == "", "blank")
-        .when(~is_json, "not_json")
+        .when(F.col("_v").isNull(), "not_json")
         .when(F.col("kind") == "quarantine", "no_integer_id")
     )
-    staged = staged.withColumn("kind", kind).select(*LINE_COLUMNS, "kind", reason.alias("reason"), "_v")
+    staged = staged.withColumn("kind", _kind(F.col("_s"), F.col("_v"))).select(*LINE_COLUMNS, "kind", reason.alias("reason"), "_v")
     # Read inside a list, as code generated for so many fields at once is too long to be compiled.
     fields = F.transform(F.array(F.struct("kind", "_v")), lambda d: _line_fields(d["kind"], d["_v"]))
     return staged.select(*LINE_COLUMNS, "kind", "reason", F.inline_outer(fields))
@@ -202,6 +205,13 @@ def limit_notices(lines: DataFrame) -> DataFrame:
     return parsed.select(*LINE_COLUMNS, _integer(F.col("_v"), "$.limit.track").alias("track")).where("track >= 0")
 
 
+def kinds_and_tracks(lines: DataFrame) -> DataFrame:
+    """Every capture line's ``kind``, with the ``track`` of :func:`limit_notices`, from one parse."""
+    parsed = _documents(lines.select(*LINE_COLUMNS, clean_line(F.col("line")).alias("_s")), F.col("_s"))
+    v = F.col("_v")
+    return parsed.select(*LINE_COLUMNS, _kind(F.col("_s"), v).alias("kind"), _integer(v, "$.limit.track").alias("track"))
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == "quarantine").select("line_id", "reason")
 

@@ -1,10 +1,12 @@
 """Jobs that need captured lines for several results read and parse each line once."""
 
 import datetime as dt
+import json
 import os
 
 from shoptalk import schema as S
 from shoptalk.functions.rules import RuleBook
+from shoptalk.plans.collectors import posts_withheld_by_rate_limit
 from shoptalk.plans.ingest import refresh_daily_mentions, start_daily_mentions, table_copies, upsert
 
 NOON = dt.datetime(2020, 4, 1, 12, 0)
@@ -54,3 +56,12 @@ def test_refresh_reads_lines_once(spark, scratch):
     counts = refresh_daily_mentions(spark, posts, lines, RuleBook(), state)
     assert sorted(r["posts"] for r in counts.collect()) == [2, 4]
     assert read.value == 4
+
+
+def test_withheld_posts_read_lines_once(spark):
+    # Made-up lines: a post, two rate-limit notices, a notice with a post's id, and no JSON.
+    texts = [json.dumps(d) for d in ({"id": 1}, {"limit": {"track": 3}}, {"limit": {"track": 5}, "id": 2})] + ["oops"]
+    rows = [(i, "d/a.json", i, NOON + dt.timedelta(minutes=i), text) for i, text in enumerate(texts)]
+    lines, read = counted(spark.createDataFrame(rows, "line_id bigint, source_file string, line_no bigint, received_at timestamp, line string"))
+    assert [(r["withheld"], r["posts"]) for r in posts_withheld_by_rate_limit(lines).collect()] == [(5, 1)]
+    assert read.value == 4
