@@ -18,9 +18,8 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from shoptalk.functions.rules import RuleBook, first_match
 from shoptalk.sources.capture import parse_capture_lines
-
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from shoptalk.streaming.posts import over_all_cores
+from shoptalk.streaming.state import start_stateful
 
 CHANGES = "ecomsite string, posts long, retweets long"
 _STATE = "received long, line_id long, ecomsite string, retweets long, deleted boolean"
@@ -96,20 +95,14 @@ def start_live_counts(
         totals = changes.groupBy("ecomsite").agg(F.sum("posts").alias("posts"), F.sum("retweets").alias("retweets"))
         totals.coalesce(1).write.mode("overwrite").parquet(_totals(out, batch_id))
 
-    changes = post_events(lines, book).groupBy("tweet_id").transformWithState(_Posts(), CHANGES, "Update", "None")
+    changes = post_events(over_all_cores(lines), book).groupBy("tweet_id").transformWithState(_Posts(), CHANGES, "Update", "None")
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(add)
         .trigger(**(trigger or {"availableNow": True}))
     )
-    # Keyed state needs this store; other queries of the session keep theirs.
-    own = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_PROVIDER, own)
+    return start_stateful(spark, writer)
 
 
 def read_live_counts(spark: SparkSession, out: str) -> DataFrame:
